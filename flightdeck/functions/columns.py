@@ -116,8 +116,12 @@ def weekday_name(day: str | Column = "DayOfWeek", legacy_labels: bool = False) -
 def flight_date(year: str | Column = "Year", month: str | Column = "Month",
                 day: str | Column = "DayofMonth") -> Column:
     """Calendar date from integer texts ('03' reads as 3); null unless a real date."""
-    ts = F.try_make_timestamp_ntz(as_int(year), as_int(month), as_int(day),
-                                  F.lit(0), F.lit(0), F.lit(0))
+    return date_of(as_int(year), as_int(month), as_int(day))
+
+
+def date_of(year: Column, month: Column, day: Column) -> Column:
+    """Date of integer year, month and day columns; null unless a real date."""
+    ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
     return ts.cast("date")
 
 
