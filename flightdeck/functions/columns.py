@@ -33,8 +33,8 @@ LEGACY_WEEKDAY_NAMES = {
     "5": "Friday", "6": "Saturday", "7": "Sunday",
 }
 
-_UNPADDED_INT = r"^(0|[1-9][0-9]*)$"
-_SIGNED_INT = r"^[+-]?[0-9]+$"
+_UNPADDED_INT = r"^(0|[1-9][0-9]*)\z"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:
