@@ -42,6 +42,20 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def each_at_most(dfs: list[DataFrame], max_rows: int) -> list[bool]:
+    """For each DataFrame, whether it holds no more than `max_rows` rows.
+
+    One small job checks them all: each side contributes at most
+    `max_rows + 1` tagged rows, counted per tag.
+    """
+    tagged = None
+    for i, df in enumerate(dfs):
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_side"]: r["count"] for r in tagged.groupBy("_side").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
 def sized_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`df` marked for broadcast when its size is proven small, else unchanged."""
     if max_rows is not None and has_at_most(df, max_rows):
@@ -112,20 +126,17 @@ def enrich_flights(flights: DataFrame, planes: DataFrame, carriers: DataFrame,
     Joins run in a fixed order (aircraft, carrier, origin, destination); with
     inner joins the order does not change the rows, only the plan.
     """
-    airports_small = broadcast_rows is not None and has_at_most(
-        airports.select("iata"), broadcast_rows)
+    plane_l, carrier_l = plane_lookup(planes), carrier_lookup(carriers)
     origin = airport_lookup(airports, ORIGIN_SUFFIX)
     dest = airport_lookup(airports, DEST_SUFFIX)
-    if airports_small:
-        origin, dest = F.broadcast(origin), F.broadcast(dest)
-    df = join_planes(flights, planes, broadcast_rows)
-    df = join_carriers(df, carriers, broadcast_rows)
+    if broadcast_rows is not None:
+        small = each_at_most([plane_l, carrier_l, origin], broadcast_rows)
+        plane_l, carrier_l = (F.broadcast(x) if ok else x for x, ok in zip((plane_l, carrier_l), small))
+        if small[2]:
+            origin, dest = F.broadcast(origin), F.broadcast(dest)
+    df = _join(flights.select(*FLIGHT_COLUMNS), plane_l, "TailNum", _PLANE_KEY)
+    df = _join(df, carrier_l, "UniqueCarrier", _CARRIER_KEY)
     df = join_airport(df, airports, "origin", lookup=origin)
     df = join_airport(df, airports, "dest", lookup=dest)
     return df.select(*ENRICHED_COLUMNS)
 
-
-def key_multiplicity(lookup: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows per trimmed key of a lookup: how many times a matching flight is repeated."""
-    return lookup.select(trim_spaces(key).alias(name)).where(F.col(name).isNotNull()) \
-        .groupBy(name).agg(F.count(F.lit(1)).alias(name + "_rows"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small shuffle
 # partitions and splitting skewed ones at run time), UTC session time, and
@@ -65,3 +65,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     has to delete another's files.
     """
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """`df` computed now and saved in the shared checkpoint folder, lineage cut.
+
+    Iterative jobs call this once per round, so their plans stay small and a
+    lost executor never forces earlier rounds to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
