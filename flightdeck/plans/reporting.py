@@ -231,17 +231,24 @@ def _long_sql(name: str, key: str, label: str, all_groups: bool) -> str:
             f"GROUP BY {key}) late ON tot.k = late.k")
 
 
-def _all_reports_sql(all_groups: bool) -> str:
+def _all_reports_sql(all_groups: bool, legacy: bool = False, where: str = "") -> str:
     parts = [
         ("year", "Year", "tot.k"), ("month", "Month", _MONTH_LABEL),
-        ("carrier", "Description", "tot.k"), ("dayOfWeek", "DayOfWeek", _WEEKDAY_LABEL),
+        ("carrier", "Description", "tot.k"),
+        ("dayOfWeek", "DayOfWeek", _WEEKDAY_LEGACY_LABEL if legacy else _WEEKDAY_LABEL),
         ("time", _HOUR_KEY, "tot.k"), ("OriDes", _ROUTE_KEY, "tot.k"), ("Modelo", "model", "tot.k"),
     ]
     union = "\nUNION ALL\n".join(_long_sql(n, k, lab, all_groups) for n, k, lab in parts)
-    return (f"WITH e AS ({ENRICHED_FLIGHTS_SQL}), r AS ({union})\n"
+    enriched_sql = ENRICHED_FLIGHTS_SQL + (f" WHERE {where}" if where else "")
+    return (f"WITH e AS ({enriched_sql}), r AS ({union})\n"
             "SELECT report, report_key, late_flights, total_flights, "
             "late_flights / total_flights AS ratio FROM r")
 
 
 DELAY_ALL_REPORTS_SQL = _all_reports_sql(all_groups=False)
 DELAY_REPORTS_ALL_GROUPS_SQL = _all_reports_sql(all_groups=True)
+PUBLISHED_REPORTS_SQL = _all_reports_sql(all_groups=False, legacy=True)
+REPORTS_FOR_YEARS_2003_2008_SQL = _all_reports_sql(
+    all_groups=False,
+    where="(CASE WHEN regexp_full_match(f.Year, '[+-]?[0-9]+') THEN TRY_CAST(f.Year AS INTEGER) END) "
+          "BETWEEN 2003 AND 2008")
