@@ -312,15 +312,18 @@ def route_edges(flights: DataFrame, keep_loops: bool = False) -> DataFrame:
 
 
 def route_network_degree(flights: DataFrame) -> DataFrame:
+    """Distinct destinations and origins, departures and arrivals per airport.
+
+    Each distinct directed edge contributes one out-row to its origin and one
+    in-row to its destination; one aggregate counts both sides, no join.
+    """
     edges = route_edges(flights)
-    out_deg = edges.groupBy(F.col("src").alias("airport")).agg(
-        F.count(F.lit(1)).alias("out_degree"), F.sum("legs").alias("departures"))
-    in_deg = edges.groupBy(F.col("dst").alias("airport")).agg(
-        F.count(F.lit(1)).alias("in_degree"), F.sum("legs").alias("arrivals"))
-    both = out_deg.join(in_deg, "airport", "full_outer")
-    zero = F.lit(0).cast("long")
-    return both.select("airport",
-                       F.coalesce("out_degree", zero).alias("out_degree"),
-                       F.coalesce("in_degree", zero).alias("in_degree"),
-                       F.coalesce("departures", zero).alias("departures"),
-                       F.coalesce("arrivals", zero).alias("arrivals"))
+    sides = F.array(
+        F.struct(F.col("src").alias("airport"), F.lit(1).alias("o"), F.lit(0).alias("i"),
+                 F.col("legs").alias("dep"), F.lit(0).cast("long").alias("arr")),
+        F.struct(F.col("dst").alias("airport"), F.lit(0).alias("o"), F.lit(1).alias("i"),
+                 F.lit(0).cast("long").alias("dep"), F.col("legs").alias("arr")),
+    )
+    return edges.select(F.inline(sides)).groupBy("airport").agg(
+        F.sum("o").cast("long").alias("out_degree"), F.sum("i").cast("long").alias("in_degree"),
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.operators.enrich import sized_broadcast
+from flightdeck.operators.enrich import BROADCAST_ROW_LIMIT
 from flightdeck.session import reliable_checkpoint
 
 
@@ -50,11 +50,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
     if n == 0:
         return nodes.select("airport", F.lit(None).cast("double").alias("rank_score"))
     tol = rel_tol * (1.0 - damping) / n
+    small = n <= BROADCAST_ROW_LIMIT
     ranks = _checkpoint(nodes.select("airport", "sink", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling / n
-        r = sized_broadcast(ranks.select(F.col("airport").alias("src"), "rank"))
+        r = ranks.select(F.col("airport").alias("src"), "rank")
+        r = F.broadcast(r) if small else r
         contrib = wedges.join(r, "src").groupBy(F.col("dst").alias("airport")) \
             .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         new = ranks.join(contrib, "airport", "left").select(
@@ -84,8 +86,10 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """
     links = _checkpoint(_undirected(edges))
     labels = _checkpoint(vertices(edges).select("airport", F.col("airport").alias("label")))
+    small = labels.count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_iter):
-        offered = links.join(labels.select(F.col("airport").alias("src"), "label"), "src") \
+        current = labels.select(F.col("airport").alias("src"), "label")
+        offered = links.join(F.broadcast(current) if small else current, "src") \
             .groupBy(F.col("dst").alias("airport")).agg(F.min("label").alias("offer"))
         new = labels.join(offered, "airport", "left").select(
             "airport", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))

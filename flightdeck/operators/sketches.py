@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.columns import as_number, route_key, trim_spaces
-from flightdeck.operators.enrich import sized_broadcast
+from flightdeck.operators.enrich import BROADCAST_ROW_LIMIT, sized_broadcast
 from flightdeck.operators.flight_stats import UNKNOWN_TAILS
 from flightdeck.schema import FLIGHT_COLUMNS
+from flightdeck.session import reliable_checkpoint
 
 
 def distinct_routes_per_carrier(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -70,40 +71,51 @@ def heavy_hitter_routes(flights: DataFrame, share: float = 0.01) -> DataFrame:
     """Routes carrying at least `share` of all flight records with a route, with their counts.
 
     One scan with map-side partial counts; the counts are exact, which is
-    within any tolerance asked of an estimate.
+    within any tolerance asked of an estimate. The per-route counts (one row
+    per route) are checkpointed, so the total and the filter read them, not
+    the flights, and only the total reaches the driver.
     """
     per = flights.select(route_key().alias("route")).where(F.col("route").isNotNull()) \
         .groupBy("route").agg(F.count(F.lit(1)).alias("n"))
-    total = F.broadcast(per.agg(F.sum("n").alias("_t")).withColumn("_k", F.lit(1)))
-    return per.withColumn("_k", F.lit(1)).join(total, "_k").where(F.col("n") >= F.col("_t") * share) \
+    per = reliable_checkpoint(per)
+    total = per.agg(F.sum("n")).first()[0] or 0
+    return per.where(F.col("n") >= F.lit(total * share)) \
         .select("route", F.col("n").cast("double").alias("flights_estimate"))
 
 
-def stratified_sample(flights: DataFrame, per_stratum: int = 200, seed: int = 7) -> DataFrame:
+def stratified_sample(flights: DataFrame, per_stratum: int = 200, seed: int = 7,
+                      broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Exactly min(n, per_stratum) rows per trimmed carrier, uniformly without replacement.
 
     Each row draws a uniform key; a stratum's sample is its rows with the
     smallest keys. To avoid sorting a large stratum, only rows whose key lies
-    below a per-stratum threshold become candidates; the threshold leaves
-    several standard deviations of slack, and a stratum that still falls
-    short is drawn again from all its rows, so the result is always exact.
+    below a per-stratum threshold become candidates: the threshold leaves
+    several standard deviations of slack, so a stratum holds about
+    `per_stratum` plus slack candidates however large it is. The candidates
+    are checkpointed; a stratum that still falls short (rare) is drawn again
+    from all of its rows, so the result is always exact.
     """
     keyed = flights.select(trim_spaces("UniqueCarrier").alias("carrier"), *FLIGHT_COLUMNS,
                            F.rand(seed).alias("_u"))
     sizes = keyed.groupBy("carrier").agg(F.count(F.lit(1)).alias("_n"))
     slack = per_stratum + 6 * math.sqrt(per_stratum) + 20
     thresholds = sized_broadcast(sizes.select(
-        "carrier", "_n", F.least(F.lit(1.0), F.lit(slack) / F.col("_n")).alias("_p")))
+        "carrier", "_n", F.least(F.lit(1.0), F.lit(slack) / F.col("_n")).alias("_p")), broadcast_rows)
     joined = keyed.join(thresholds, keyed["carrier"].eqNullSafe(thresholds["carrier"])) \
         .drop(thresholds["carrier"])
-    candidates = joined.where(F.col("_u") < F.col("_p"))
     w = Window.partitionBy("carrier").orderBy("_u")
+    candidates = reliable_checkpoint(joined.where(F.col("_u") < F.col("_p")))
     ranked = candidates.withColumn("_r", F.row_number().over(w)) \
         .withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy("carrier")))
-    short = ranked.where(F.col("_got") < F.least(F.col("_n"), F.lit(per_stratum))) \
-        .select("carrier").distinct()
-    ok = ranked.join(short, ranked["carrier"].eqNullSafe(short["carrier"]), "left_anti") \
-        .where(F.col("_r") <= per_stratum)
-    redo = joined.join(short, joined["carrier"].eqNullSafe(short["carrier"]), "left_semi") \
-        .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_stratum)
-    return ok.select("carrier", *FLIGHT_COLUMNS).unionByName(redo.select("carrier", *FLIGHT_COLUMNS))
+    short = [r["carrier"] for r in ranked.where(
+        F.col("_got") < F.least(F.col("_n"), F.lit(per_stratum))).select("carrier").distinct().collect()]
+    out = ranked.where(F.col("_r") <= per_stratum)
+    if short:
+        is_short = F.col("carrier").isin([c for c in short if c is not None])
+        if None in short:
+            is_short = is_short | F.col("carrier").isNull()
+        redo = joined.where(is_short).withColumn("_r", F.row_number().over(w)) \
+            .where(F.col("_r") <= per_stratum)
+        out = out.where(~F.coalesce(is_short, F.lit(False))).select("carrier", *FLIGHT_COLUMNS) \
+            .unionByName(redo.select("carrier", *FLIGHT_COLUMNS))
+    return out.select("carrier", *FLIGHT_COLUMNS)
