@@ -24,25 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spreads a scan over all cores when its files give fewer splits than cores.
-
-    A large table already arrives in thousands of splits and is returned
-    unchanged; only an input of a few unsplittable files (one Parquet row
-    group, say) is redistributed, so that later stages do not run in a
-    single task.
-    """
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged flight records with their 29 text columns, in file order."""
     df = read_table(spark, data_dir, "flights")
     require_columns(df, FLIGHT_COLUMNS, "flights")
-    return spread_small_scan(df.select(*FLIGHT_COLUMNS), spark)
+    return df.select(*FLIGHT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -68,4 +54,4 @@ def read_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw landed lines: file_name, line_no, value, landed_at."""
     df = read_table(spark, data_dir, "flight_lines")
     require_columns(df, ["file_name", "line_no", "value", "landed_at"], "flight_lines")
-    return spread_small_scan(df, spark)
+    return df
