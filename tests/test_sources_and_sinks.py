@@ -111,3 +111,14 @@ def test_year_partitions_replace_and_prune(spark, small_dir):
     assert "PartitionFilters: [" in buf.getvalue()
     assert ranged.count() == flights.where(F.col("Year").cast("int").between(1995, 2001)).count()
     assert set(os.listdir(path)) >= {"Year=1995", "Year=2001"}
+
+
+def test_merged_csv_parse_keeps_quoted_commas(spark):
+    from flightdeck.sources.text import parse_csv_lines
+
+    # Made-up lines of two staged parts: header mid-file, quoted comma, short row.
+    rows = [("a", "k,v,w"), ("a", '1,"x, y",z'), ("a", "k,v,w\r"), ("b", '2,"say ""hi""",'),
+            ("b", "3,short"), ("b", "")]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    got = sorted(tuple(r) for r in parse_csv_lines(lines, ["k", "v", "w"]).collect())
+    assert got == [("1", "x, y", "z"), ("2", 'say "hi"', None), ("3", "short", None)]
