@@ -327,3 +327,22 @@ def route_network_degree(flights: DataFrame) -> DataFrame:
     return edges.select(F.inline(sides)).groupBy("airport").agg(
         F.sum("o").cast("long").alias("out_degree"), F.sum("i").cast("long").alias("in_degree"),
         F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+
+
+def hub_hour_congestion(flights: DataFrame, hubs: int = 10) -> DataFrame:
+    """Late share per scheduled departure hour at the `hubs` busiest departure airports.
+
+    One scan: flights are first counted per (airport, hour); the airports
+    are ranked from those counts, and only the small per-hour table is
+    joined to the chosen airports.
+    """
+    hour = (as_int("CRSDepTime") / 100).cast("int")
+    per = flights.select(trim_spaces("Origin").alias("airport"), hour.alias("hour"), is_late().alias("_l")) \
+        .where(F.col("airport").isNotNull()) \
+        .groupBy("airport", "hour").agg(F.count(F.lit(1)).alias("flights"), F.count_if("_l").alias("late"))
+    ranked = per.groupBy("airport").agg(F.sum("flights").alias("_deps")) \
+        .orderBy(F.col("_deps").desc(), F.col("airport").asc()).limit(hubs)
+    w = Window.orderBy(F.col("_deps").desc(), F.col("airport").asc())
+    top = ranked.select("airport", F.row_number().over(w).alias("airport_rank"))
+    return per.join(F.broadcast(top), "airport").select(
+        "airport_rank", "airport", "hour", "flights", "late", _ratio("late", "flights").alias("ratio"))

@@ -67,6 +67,16 @@ def route_map_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.route_map_lines(enriched(spark, data_dir))
 
 
+def delay_by_route_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights per directed route and flight year, all groups."""
+    return S.delay_by_keys(enriched(spark, data_dir), [route_key().alias("route"), F.col("Year")])
+
+
+def hub_hour_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share per scheduled hour at the ten busiest departure airports."""
+    return S.hub_hour_congestion(read_flights(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Over raw flights
 
@@ -353,3 +363,13 @@ def _dup_keys_sql(table: str, key: str) -> str:
 
 LOOKUP_DUPLICATE_KEYS_SQL = " UNION ALL ".join(
     _dup_keys_sql(t, k) for t, k in [("planes", "tailnum"), ("carriers", "Code"), ("airports", "iata")])
+
+DELAY_BY_ROUTE_YEAR_SQL = _enriched_counts(
+    "trim(Origin) || '-' || trim(Dest), Year", "trim(Origin) || '-' || trim(Dest) AS route, Year")
+HUB_HOUR_CONGESTION_SQL = (
+    "WITH p AS (SELECT trim(Origin) AS airport, "
+    f"CAST({_int('CRSDepTime')} // 100 AS INTEGER) AS hour, count(*) AS flights, {_N_LATE} AS late "
+    "FROM flights WHERE Origin IS NOT NULL GROUP BY 1, 2), "
+    "t AS (SELECT airport, CAST(row_number() OVER (ORDER BY sum(flights) DESC, airport) AS INTEGER) AS airport_rank "
+    "FROM p GROUP BY airport ORDER BY airport_rank LIMIT 10) "
+    "SELECT airport_rank, p.airport, hour, flights, late, late / flights AS ratio FROM p JOIN t USING (airport)")
