@@ -26,8 +26,8 @@ WEEKDAY_NAMES = {
     "5": "Friday", "6": "Saturday", "7": "Sunday",
 }
 
-# The day labels the original analytics job published, in which day 2 is
-# called Thursday and day 4 Tuesday. Kept so old dashboards can be matched.
+# Legacy day labels, in which day 2 is called Thursday and day 4 Tuesday.
+# Kept so that dashboards built on the published documents still match.
 LEGACY_WEEKDAY_NAMES = {
     "1": "Monday", "2": "Thursday", "3": "Wednesday", "4": "Tuesday",
     "5": "Friday", "6": "Saturday", "7": "Sunday",
@@ -107,8 +107,7 @@ def month_name(month: str | Column = "Month") -> Column:
 def weekday_name(day: str | Column = "DayOfWeek", legacy_labels: bool = False) -> Column:
     """'1'..'7' become Monday..Sunday; other text passes through.
 
-    With `legacy_labels`, days 2 and 4 carry the swapped labels of the
-    original job.
+    With `legacy_labels`, days 2 and 4 carry the swapped legacy labels.
     """
     return _relabel(col(day), LEGACY_WEEKDAY_NAMES if legacy_labels else WEEKDAY_NAMES)
 

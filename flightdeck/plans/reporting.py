@@ -91,7 +91,7 @@ def weekday_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_delay_legacy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekday report with the original job's labels (days 2 and 4 swapped)."""
+    """The weekday report with the legacy labels (days 2 and 4 swapped)."""
     return delay_report(enriched(spark, data_dir), "dayOfWeek", legacy_labels=True)
 
 
@@ -170,8 +170,8 @@ SELECT Origin, Dest, DepTime,
 FROM flights
 """
 
-# One report as two aggregates joined on the key, as the original job wrote
-# it: the join drops null keys and keys without a late flight.
+# One report as two aggregates joined on the key: the join drops null keys
+# and keys without a late flight.
 _REPORT_SQL = """
 WITH e AS ({enriched}),
 k AS (SELECT {key} AS k, ArrDelay FROM e),
