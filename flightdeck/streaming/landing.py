@@ -200,3 +200,23 @@ def read_monthly_delay(spark: SparkSession, counts_dir: str) -> DataFrame:
     out = df.groupBy("year", "month").agg(F.sum("flights").alias("flights"), F.sum("late").alias("late"))
     return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "flights", "late",
                       (F.col("late") / F.col("flights")).alias("ratio"))
+
+
+SCORED_COLUMNS = ["file_name", "line_no", "Year", "Month", "DayofMonth", "UniqueCarrier", "Origin",
+                  "Dest", "CRSDepTime", "late_prob"]
+
+
+def score_landed_stream(lines: DataFrame, model, scored_dir: str, checkpoint_dir: str,
+                        once: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Scores every parsed landed line with a fitted late-arrival pipeline as files land.
+
+    The fitted pipeline (indexers, encoders, logistic regression) transforms
+    the stream batch by batch; scores are appended to a Parquet folder
+    exactly once.
+    """
+    from flightdeck.operators.models import score_late
+
+    scored = score_late(model, parse_flight_lines(lines)).select(*SCORED_COLUMNS)
+    writer = (scored.writeStream.format("parquet").option("path", scored_dir)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    return _finish(_trigger(writer, once, interval).start(), once)
