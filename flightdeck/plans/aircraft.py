@@ -9,18 +9,22 @@ from flightdeck.sources.tables import read_flights, read_table
 
 
 def aircraft_daily_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered aircraft's legs of a day numbered in scheduled order, with continuity."""
     return Q.daily_rotations(read_flights(spark, data_dir), read_table(spark, data_dir, "planes"))
 
 
 def delay_propagation_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a leg departs late after the aircraft's previous leg arrived late, per carrier."""
     return Q.delay_propagation(read_flights(spark, data_dir), read_table(spark, data_dir, "planes"))
 
 
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, flown legs, airborne minutes and days in service per registered aircraft and year."""
     return Q.aircraft_utilization(read_flights(spark, data_dir), read_table(spark, data_dir, "planes"))
 
 
 def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-carrier connections per airport: arrivals followed 45 to 180 minutes later by a departure."""
     return Q.connection_counts(read_flights(spark, data_dir))
 
 

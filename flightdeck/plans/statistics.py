@@ -22,48 +22,59 @@ from flightdeck.sources.tables import read_flight_tables, read_flights, read_tab
 
 
 def delay_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights per year and month, months without late flights kept."""
     return S.delay_by_keys(enriched(spark, data_dir), [F.col("Year"), F.col("Month")])
 
 
 def delay_by_carrier_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights per carrier name and year, all groups kept."""
     return S.delay_by_keys(enriched(spark, data_dir), [F.col("Description"), F.col("Year")])
 
 
 def delay_by_origin_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights per departure airport, with its name and state."""
     return S.delay_by_airport(enriched(spark, data_dir), "origin")
 
 
 def delay_by_dest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights per arrival airport, with its name and state."""
     return S.delay_by_airport(enriched(spark, data_dir), "dest")
 
 
 def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched flight counts and late share between origin and destination states."""
     return S.delay_by_keys(enriched(spark, data_dir), [F.col("stateo").alias("origin_state"),
                                                       F.col("stated").alias("dest_state")])
 
 
 def delay_by_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights per aircraft manufacturer and engine type."""
     return S.delay_by_keys(enriched(spark, data_dir), [F.col("manufacturer"), F.col("engine_type")])
 
 
 def delay_by_aircraft_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of enriched flights by aircraft age in years at the time of flight."""
     age = S.aircraft_age(F.col("Year"), F.col("plane_year")).alias("age")
     return S.delay_by_keys(enriched(spark, data_dir), [age])
 
 
 def delay_cube_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late counts per carrier name and month with subtotals per carrier, per month and overall."""
     return S.delay_cube(enriched(spark, data_dir))
 
 
 def top_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 routes with the highest late share among routes with at least 100 enriched flights."""
     return S.top_late_routes(enriched(spark, data_dir))
 
 
 def year_over_year_delay_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share per carrier name and year and its change from the previous reported year."""
     return S.year_over_year_change(enriched(spark, data_dir))
 
 
 def route_map_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per route and coordinate pair with enriched flight count and late share."""
     return S.route_map_lines(enriched(spark, data_dir))
 
 
@@ -82,70 +93,87 @@ def hub_hour_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of all records per 250-mile distance band."""
     return S.delay_by_distance_band(read_flights(spark, data_dir))
 
 
 def delay_by_scheduled_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, cancellations and late share per scheduled departure hour."""
     return S.delay_by_scheduled_hour(read_flights(spark, data_dir))
 
 
 def flights_per_carrier_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, late arrivals, cancellations and diversions per year and carrier code."""
     return S.flights_per_carrier_year(read_flights(spark, data_dir))
 
 
 def cancellation_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of records cancelled and diverted per carrier code."""
     return S.cancellation_rate_by_carrier(read_flights(spark, data_dir))
 
 
 def cancellation_reasons_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled records per year and reason code, with each code's share of the year."""
     return S.cancellation_reasons_by_year(read_flights(spark, data_dir))
 
 
 def diversion_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of records diverted per directed route."""
     return S.diversion_rate_by_route(read_flights(spark, data_dir))
 
 
 def delay_cause_minutes_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay minutes per cause and carrier code from the reported cause fields."""
     return S.delay_cause_minutes_by_carrier(read_flights(spark, data_dir))
 
 
 def arrival_delay_stats_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, minimum, maximum and early share of numeric arrival delays per carrier code."""
     return S.arrival_delay_stats_by_carrier(read_flights(spark, data_dir))
 
 
 def taxi_times_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average taxi-out per departure airport and taxi-in per arrival airport."""
     return S.taxi_times_by_airport(read_flights(spark, data_dir))
 
 
 def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much scheduled block time exceeds actual elapsed time per route."""
     return S.schedule_padding_by_route(read_flights(spark, data_dir))
 
 
 def busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 airports with the most departures plus arrivals, ranked."""
     return S.busiest_airports(read_flights(spark, data_dir))
 
 
 def carrier_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share and rank of departures at each origin airport."""
     return S.carrier_share_by_airport(read_flights(spark, data_dir))
 
 
 def carrier_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier codes ranked within each year by late share (at least 50 records), ties sharing a rank."""
     return S.carrier_rank_by_year(read_flights(spark, data_dir))
 
 
 def route_service_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last year and number of years each directed route was flown."""
     return S.route_service_span(read_flights(spark, data_dir))
 
 
 def carrier_running_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly records per carrier code with a running total since its first month."""
     return S.carrier_running_flights(read_flights(spark, data_dir))
 
 
 def daily_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily records and late arrivals with a trailing seven-day late share."""
     return S.daily_delay_series(read_flights(spark, data_dir))
 
 
 def route_network_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct destinations and origins, departures and arrivals per airport."""
     return S.route_network_degree(read_flights(spark, data_dir))
 
 
@@ -154,20 +182,24 @@ def route_network_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight key values matching no lookup row, per lookup role, with the records they lose."""
     t = read_flight_tables(spark, data_dir)
     return Q.enrichment_misses(t.flights, t.planes, t.carriers, t.airports)
 
 
 def enrichment_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before enrichment and after each of the four lookup joins, in order."""
     t = read_flight_tables(spark, data_dir)
     return Q.enrichment_loss(t.flights, t.planes, t.carriers, t.airports)
 
 
 def duplicate_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight records occurring more than once, with their number of copies."""
     return Q.duplicate_flight_records(read_flights(spark, data_dir))
 
 
 def lookup_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys held by several rows after trimming, which multiply matching flights."""
     return Q.lookup_duplicate_keys({
         "planes": (read_table(spark, data_dir, "planes"), "tailnum"),
         "carriers": (read_table(spark, data_dir, "carriers"), "Code"),

@@ -131,3 +131,23 @@ def test_route_paths(tables, enriched):
     capped = capped_route_paths(*tables, cap=3)
     assert capped.agg(F.sum("numrecords")).first()[0] <= 3
     assert capped.subtract(paths).count() == 0
+
+
+def test_bulk_files_pair_action_and_document(spark, enriched, tmp_path):
+    from flightdeck.sinks.documents import write_bulk_files
+
+    actions = bulk_actions(report_documents(all_reports(enriched)))
+    out = str(tmp_path / "bulk")
+    write_bulk_files(actions, out)
+    lines = []
+    for folder in sorted((tmp_path / "bulk").glob("index_name=*")):
+        for part in sorted(folder.glob("part-*")):
+            lines.extend(part.read_text(encoding="utf-8").splitlines())
+    assert len(lines) == 2 * actions.count()
+    for action, document in zip(lines[0::2], lines[1::2]):
+        meta = json.loads(action)["index"]
+        doc = json.loads(document)
+        assert meta["_index"].startswith("delay-")
+        assert meta["_id"] in {str(v) for v in doc.values()}
+    with pytest.raises(Exception):
+        write_bulk_files(actions, out)
