@@ -90,8 +90,10 @@ def carrier_delay_stream(lines: DataFrame, planes: DataFrame, carriers: DataFram
     """Keeps late and total counts per carrier name up to date as files land.
 
     Parsed lines are enriched with the static lookups (broadcast, stream-static
-    joins) and counted in Spark's state store; after each batch the whole
-    result, a few rows per carrier, replaces the result folder.
+    joins) and counted in Spark's state store. After each batch the whole
+    result, one row per carrier name, is written into that batch's own
+    partition of the result folder; readers take the newest batch, so a
+    failure while writing never leaves readers with a partial result.
     """
     enriched = enrich_flights(parse_flight_lines(lines).drop("file_name", "line_no"),
                               planes, carriers, airports)
@@ -99,7 +101,7 @@ def carrier_delay_stream(lines: DataFrame, planes: DataFrame, carriers: DataFram
         F.count_if(is_late()).alias("late_flights"), F.count(F.lit(1)).alias("total_flights"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        _write_batch(batch, result_dir, batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -107,10 +109,13 @@ def carrier_delay_stream(lines: DataFrame, planes: DataFrame, carriers: DataFram
 
 
 def read_carrier_delay(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The published per-carrier counts: carriers with a late flight, with their ratio."""
+    """The newest per-carrier counts: carriers with a late flight, with their ratio."""
     df = spark.read.parquet(result_dir)
-    return df.where(F.col("Description").isNotNull() & (F.col("late_flights") > 0)) \
-        .withColumn("ratio", F.col("late_flights") / F.col("total_flights"))
+    newest = df.agg(F.max("batch_id")).first()[0]
+    return df.where((F.col("batch_id") == newest) & F.col("Description").isNotNull()
+                    & (F.col("late_flights") > 0)) \
+        .select("Description", "late_flights", "total_flights",
+                (F.col("late_flights") / F.col("total_flights")).alias("ratio"))
 
 
 @dataclass(frozen=True)
