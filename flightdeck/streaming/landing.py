@@ -68,14 +68,15 @@ def stage_landed_stream(lines: DataFrame, staged_dir: str, checkpoint_dir: str,
 def validate_landed_stream(lines: DataFrame, quarantine_dir: str, valid_dir: str,
                            checkpoint_dir: str, once: bool = True,
                            interval: str = "1 minute") -> list[StreamingQuery]:
-    """Routes failing lines with their reason to a quarantine folder and passes valid lines on.
+    """Routes failing lines with their reason to a quarantine folder and stages the valid ones.
 
-    Two queries share the source, each with its own checkpoint and sink log,
-    so each output receives every line exactly once.
+    Valid lines are parsed into flight records in `valid_dir`. Two queries
+    share the source, each with its own checkpoint and sink log, so each
+    output receives every line exactly once.
     """
     checked = validate_lines(lines)
     bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
-    good = checked.where(F.col("reason").isNull()).select(*lines.columns)
+    good = parse_flight_lines(checked.where(F.col("reason").isNull()).select(*lines.columns))
     queries = []
     for df, path, name in [(bad, quarantine_dir, "quarantine"), (good, valid_dir, "valid")]:
         writer = (df.writeStream.format("parquet").option("path", path)
