@@ -14,8 +14,9 @@ skewed partitions at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightdeck.functions.columns import trim_spaces
 from flightdeck.schema import (
@@ -23,37 +24,45 @@ from flightdeck.schema import (
     ORIGIN_SUFFIX, PLANE_ATTRIBUTES, PLANE_YEAR, require_columns,
 )
 
-# Lookups up to this many rows are broadcast to every task. A row of any
-# lookup here is a handful of short strings, so this bounds the broadcast
-# well below the default driver and executor memory.
+# A lookup is broadcast to every task only when it has at most this many
+# rows and its columns hold at most this many bytes; both are checked before
+# each join, so the broadcast stays well below driver and executor memory.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 _PLANE_KEY = "_plane_key"
 _CARRIER_KEY = "_carrier_key"
 _AIRPORT_KEY = "_airport_key"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` holds no more than `max_rows` rows.
-
-    Reads at most `max_rows + 1` rows, so the check costs little even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes a row's values take: string lengths in bytes, eight for any other value."""
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType)
+             else F.lit(8) for f in df.schema.fields]
+    return sum(sizes, F.lit(0)).cast("long")
 
 
-def each_at_most(dfs: list[DataFrame], max_rows: int) -> list[bool]:
-    """For each DataFrame, whether it holds no more than `max_rows` rows.
+def each_at_most(dfs: list[DataFrame], max_rows: int,
+                 max_bytes: int = BROADCAST_BYTE_LIMIT) -> list[bool]:
+    """For each DataFrame, whether it holds at most `max_rows` rows and `max_bytes` bytes.
 
     One small job checks them all: each side contributes at most
-    `max_rows + 1` tagged rows, counted per tag.
+    `max_rows + 1` rows, counted and measured per side, so the check stays
+    cheap even for a side far over the bound.
     """
     tagged = None
     for i, df in enumerate(dfs):
-        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"))
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"), _row_bytes(df).alias("_bytes"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_side"]: r["count"] for r in tagged.groupBy("_side").count().collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+    stats = {r["_side"]: (r["n"], r["b"]) for r in tagged.groupBy("_side").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_bytes").alias("b")).collect()}
+    return [stats.get(i, (0, 0))[0] <= max_rows and (stats.get(i, (0, 0))[1] or 0) <= max_bytes
+            for i in range(len(dfs))]
+
+
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when `df` holds at most `max_rows` rows and `max_bytes` bytes of values."""
+    return each_at_most([df], max_rows, max_bytes)[0]
 
 
 def sized_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
