@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.functions.columns import departure_hour, is_late, route_key, route_label
 from flightdeck.operators import enrich as E
 from flightdeck.operators.reports import all_reports, delay_report
-from flightdeck.schema import ENRICHED_COLUMNS, FLIGHT_COLUMNS
+from flightdeck.schema import ENRICHED_COLUMNS
 from flightdeck.session import work_path
 from flightdeck.sources.tables import read_flight_tables, read_flights
 

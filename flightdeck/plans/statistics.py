@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.functions.columns import route_key, trim_spaces
+from flightdeck.functions.columns import route_key
 from flightdeck.operators import flight_stats as S
 from flightdeck.operators import quality as Q
 from flightdeck.plans.reporting import ENRICHED_FLIGHTS_SQL, enriched
