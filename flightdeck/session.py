@@ -43,14 +43,17 @@ def build_session(master: str = "local[*]", app_name: str = "flightdeck",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    It is read from the session. Only when the session names none (a local
-    run or a test) is a fresh local folder created and set.
+    It is read from the session. Only a local-mode session that names none
+    (a laptop run or a test) gets a fresh local folder; on a cluster a
+    machine-local folder would not be shared, so its absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="flightdeck-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
