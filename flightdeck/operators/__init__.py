@@ -1,0 +1 @@
+"""DataFrame operators: enrichment, reports, route paths, statistics, checks, graphs, models."""

@@ -1,0 +1 @@
+"""Readers: Parquet tables, header CSV, compressed yearly files, text files and landed lines."""
