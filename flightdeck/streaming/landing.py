@@ -155,14 +155,17 @@ def monthly_delay_stream(lines: DataFrame, folders: MonthlyDelayFolders, checkpo
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.cache()
         landings = rows.groupBy("landed_at").agg(F.max("d").alias("newest")).cache()
-        first = landings.agg(F.min("landed_at")).first()[0]
+        # Landing times are compared as epoch microseconds, so no value passes
+        # through a local time zone on the driver.
+        first = landings.agg(F.min(F.unix_micros("landed_at"))).first()[0]
         if first is not None:
             earlier = _committed_newest(spark, folders.newest, batch_id)
-            before = earlier.where(F.col("landed_at") < F.lit(first)).agg(F.max("newest")).first()[0]
+            is_before = F.unix_micros("landed_at") < F.lit(first)
+            before = earlier.where(is_before).agg(F.max("newest")).first()[0]
             # Landings of this batch plus committed ones at the same instants,
             # with the newest date of all strictly earlier landings among them.
             known = landings.withColumn("_mine", F.lit(True)).unionByName(
-                earlier.where(F.col("landed_at") >= F.lit(first)).withColumn("_mine", F.lit(False)))
+                earlier.where(~is_before).withColumn("_mine", F.lit(False)))
             order = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
             marks = known.withColumn("_m", F.max("newest").over(order)).where("_mine") \
                 .select("landed_at", "_m")
