@@ -32,11 +32,12 @@ LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timesta
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 50) -> DataFrame:
     """A stream of raw lines from the landing folder, whole files, oldest first."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .option("maxFileAge", "36500d")
-            .parquet(landing_dir))
+    stream = (spark.readStream.schema(LINE_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", "false")
+              .option("maxFileAge", "36500d")
+              .parquet(landing_dir))
+    return stream.select("file_name", "line_no", "value", "landed_at")
 
 
 def _trigger(writer, once: bool, interval: str):
