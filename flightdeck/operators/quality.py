@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions.columns import trim_spaces
-from flightdeck.operators.enrich import BROADCAST_ROW_LIMIT, sized_broadcast
+from flightdeck.operators.enrich import BROADCAST_ROW_LIMIT, each_at_most, sized_broadcast
 from flightdeck.schema import FLIGHT_COLUMNS
 
 # Each lookup role: (role name, flight key column, lookup name, lookup key column).
@@ -68,13 +68,16 @@ def enrichment_loss(flights: DataFrame, planes: DataFrame, carriers: DataFrame,
     joins. Multiplying per-key row counts gives every stage from one scan,
     without materialising the joined rows.
     """
-    mp = sized_broadcast(_multiplicity(planes, "tailnum", "_p"), broadcast_rows)
-    mc = sized_broadcast(_multiplicity(carriers, "Code", "_c"), broadcast_rows)
+    mp = _multiplicity(planes, "tailnum", "_p")
+    mc = _multiplicity(carriers, "Code", "_c")
     ma = _multiplicity(airports, "iata", "_a")
-    mo = sized_broadcast(ma.select(F.col("_a").alias("_o"), F.col("_a_n").alias("_o_n")),
-                         broadcast_rows)
-    md = sized_broadcast(ma.select(F.col("_a").alias("_d"), F.col("_a_n").alias("_d_n")),
-                         broadcast_rows)
+    mo = ma.select(F.col("_a").alias("_o"), F.col("_a_n").alias("_o_n"))
+    md = ma.select(F.col("_a").alias("_d"), F.col("_a_n").alias("_d_n"))
+    if broadcast_rows is not None:
+        small = each_at_most([mp, mc, ma], broadcast_rows)
+        mp, mc = (F.broadcast(x) if ok else x for x, ok in zip((mp, mc), small))
+        if small[2]:
+            mo, md = F.broadcast(mo), F.broadcast(md)
     f = flights.select(trim_spaces("TailNum").alias("tp"), trim_spaces("UniqueCarrier").alias("tc"),
                        trim_spaces("Origin").alias("to"), trim_spaces("Dest").alias("td"))
     f = f.join(mp, f["tp"] == mp["_p"], "left").join(mc, f["tc"] == mc["_c"], "left") \
