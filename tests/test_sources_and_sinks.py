@@ -122,3 +122,22 @@ def test_merged_csv_parse_keeps_quoted_commas(spark):
     lines = spark.createDataFrame(rows, "file_name string, value string")
     got = sorted(tuple(r) for r in parse_csv_lines(lines, ["k", "v", "w"]).collect())
     assert got == [("1", "x, y", "z"), ("2", 'say "hi"', None), ("3", "short", None)]
+
+
+def test_staging_copies_lines_and_lookups_and_refuses_existing_target(spark, small_dir):
+    from flightdeck.plans.staging import stage_landed_files
+    from flightdeck.sources.tables import read_flight_lines, read_table
+
+    target = tempfile.mkdtemp(prefix="staged-") + "/t"
+    lines = read_flight_lines(spark, small_dir)
+    lookups = {n: read_table(spark, small_dir, n) for n in ("planes", "carriers", "airports")}
+    stage_landed_files(lines, lookups, target)
+    for name, df in lookups.items():
+        assert sorted(map(tuple, spark.read.parquet(f"{target}/{name}").collect()), key=str) == \
+            sorted(map(tuple, df.collect()), key=str)
+    staged = spark.read.parquet(f"{target}/flight_lines")
+    assert staged.count() == lines.count()
+    with pytest.raises(AnalysisException):
+        stage_landed_files(lines, lookups, target)
+    stage_landed_files(lines, lookups, target, mode="overwrite")
+    assert spark.read.parquet(f"{target}/flight_lines").count() == lines.count()
