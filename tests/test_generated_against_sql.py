@@ -95,3 +95,21 @@ def test_reports_match_sql(spark, rows, lookup_keys):
     every = all_reports(enriched, keep_all_groups=True, labelled=False)
     assert canonical(map(tuple, every.collect())) == \
         canonical(con.execute(DELAY_REPORTS_ALL_GROUPS_SQL).fetchall())
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet="0123456789 \tNAé✈x", max_size=7))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(TEXT, TEXT, TEXT), min_size=1, max_size=30))
+def test_flight_keys_match_sql(spark, rows):
+    from flightdeck.plans.reporting import FLIGHT_KEYS_SQL
+    from flightdeck.functions.columns import departure_hour, route_key, route_label
+
+    frame = pd.DataFrame(rows, columns=["Origin", "Dest", "DepTime"], dtype=object)
+    con = duckdb.connect()
+    con.register("flights", frame)
+    df = spark.createDataFrame(rows, "Origin string, Dest string, DepTime string")
+    got = df.select("Origin", "Dest", "DepTime", departure_hour("DepTime"), route_key("Origin", "Dest"),
+                    route_label("Origin", "Dest"))
+    assert canonical(map(tuple, got.collect())) == canonical(con.execute(FLIGHT_KEYS_SQL).fetchall())
