@@ -1 +1,67 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
+
+Each stage takes the documents that the one before it kept and returns them
+with the same columns; the last returns the packed pieces. Results are written
+between stages, so a lost executor never sets the work back beyond one stage.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightdeck.llm.jaccard_join import similar_documents
+from flightdeck.llm.language_id import identify_language, train_language_models
+from flightdeck.llm.packing import pack_documents
+from flightdeck.llm.repeated_passages import remove_passages, repeated_passages
+from flightdeck.session import work_path
+from flightdeck.sources.tables import read_table
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops the documents that no language of the labelled ones explains, and those without a letter."""
+    return identify_language(docs.select("*", F.col("text").alias("_text")), train_language_models(docs), "_text") \
+        .where("accepted").select(*docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the document of least id of each group of near duplicates; repeated rows count as one document.
+
+    A row without an id cannot stand for a group and stays.
+    """
+    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns) \
+        .union(docs.where("doc_id is null"))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages that an earlier document also holds; all documents stay."""
+    cut = remove_passages(docs, repeated_passages(docs))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Packs the documents' tokens into training sequences."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near_duplicates", keep_one_of_similar),
+    ("repeated_passages", cut_repeated_passages),
+    ("packing", pack_into_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies the stages in order to the documents of a folder and returns the last one's result."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = work_path(spark, f"stage-{name}")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
