@@ -279,7 +279,10 @@ def similar_documents(df: DataFrame, id_column: str = "doc_id", text_column: str
         F.first("bitmap").alias("bitmap")).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    centres = members.groupBy("key").agg(F.min("set_id").alias("a"))
+    # The member that shares most keys is the likeliest to be similar to all others.
+    shared = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("_shared"))
+    centres = members.join(shared, "set_id").groupBy("key").agg(F.max(F.struct("_shared", "set_id")).alias("_most")) \
+        .select("key", F.col("_most.set_id").alias("a"))
     spokes = members.join(centres, "key").where("set_id != a").select("a", F.col("set_id").alias("b")).distinct()
     path = work_path(spark, "links")
     _verified(_within_bound(spokes, sets), sets, df, id_column, text_column).write.parquet(path)
