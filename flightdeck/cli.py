@@ -1,6 +1,7 @@
 """Command-line entry for the batch and streaming jobs.
 
-    python -m flightdeck stage   --lines T/flight_lines.parquet --out OUT [--mode overwrite]
+    python -m flightdeck stage   --lines T/flight_lines.parquet --out OUT [--mode append]
+    python -m flightdeck stage   --files 'RAW/*.csv.bz2' --lookups RAW --out T
     python -m flightdeck report  --tables T --out OUT [--legacy-labels] [--es-nodes HOST:PORT]
     python -m flightdeck export  --tables T --csv OUT [--table Delays] [--cap 100000]
     python -m flightdeck stream  --landing DIR --out OUT --checkpoint DIR [--once]
@@ -21,7 +22,7 @@ from flightdeck.operators.paths import EXPORT_ROW_CAP, capped_route_paths
 from flightdeck.operators.reports import all_reports
 from flightdeck.operators.enrich import enrich_flights
 from flightdeck.plans.export import export_route_paths, publish_reports
-from flightdeck.plans.staging import stage_parsed_flights
+from flightdeck.plans.staging import append_new_files, stage_deliveries, stage_parsed_flights
 from flightdeck.session import RECOMMENDED_CONF
 from flightdeck.sources.tables import read_flight_tables
 from flightdeck.streaming.landing import landed_lines, stage_landed_stream
@@ -37,7 +38,12 @@ def _session() -> SparkSession:
 
 
 def stage(spark: SparkSession, args) -> None:
-    report = stage_parsed_flights(spark.read.parquet(args.lines), args.out, args.mode)
+    if args.files:
+        report = stage_deliveries(spark, args.files, args.lookups, args.out)
+        log.warning("staged tables at %s; %d lines had other than 29 fields", args.out, report.malformed_lines)
+        return
+    lines = spark.read.parquet(args.lines)
+    report = append_new_files(lines, args.out) if args.mode == "append" else stage_parsed_flights(lines, args.out, args.mode)
     log.warning("staged flights by year at %s; %d lines had other than 29 fields",
                 report.path, report.malformed_lines)
 
@@ -45,7 +51,7 @@ def stage(spark: SparkSession, args) -> None:
 def report(spark: SparkSession, args) -> None:
     t = read_flight_tables(spark, args.tables)
     reports = all_reports(enrich_flights(t.flights, t.planes, t.carriers, t.airports),
-                          legacy_labels=args.legacy_labels)
+                          legacy_labels=args.legacy_labels).cache()
     es = {"es.nodes": args.es_nodes} if args.es_nodes else None
     publish_reports(reports, bulk_path=args.out, es_options=es, mode=args.mode)
 
@@ -69,9 +75,13 @@ def parser() -> argparse.ArgumentParser:
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = p.add_subparsers(dest="job", required=True)
     s = sub.add_parser("stage", help="parse landed lines and store flights partitioned by year")
-    s.add_argument("--lines", required=True)
+    source = s.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="Parquet table of landed lines")
+    source.add_argument("--files", help="path or glob of raw flight files; --out is then the folder of all tables")
+    s.add_argument("--lookups", help="folder with planes.csv, carriers.csv and airports.csv, for --files")
     s.add_argument("--out", required=True)
-    s.add_argument("--mode", default="overwrite")
+    s.add_argument("--mode", default="append",
+                   help="append adds files not staged yet; overwrite replaces the years that the lines hold")
     r = sub.add_parser("report", help="compute the seven delay reports and publish them")
     r.add_argument("--tables", required=True)
     r.add_argument("--out", required=True, help="folder for bulk-index files")

@@ -35,6 +35,8 @@ LEGACY_WEEKDAY_NAMES = {
 
 _UNPADDED_INT = r"^(0|[1-9][0-9]*)\z"
 _SIGNED_INT = r"^[+-]?[0-9]+\z"
+# Plain or scientific notation, with spaces around it at most.
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def col(c: str | Column) -> Column:
@@ -47,8 +49,9 @@ def trim_spaces(c: str | Column) -> Column:
 
 
 def as_number(c: str | Column) -> Column:
-    """Text read as a decimal number; anything unreadable becomes null."""
-    return col(c).try_cast("double")
+    """Text read as a finite decimal number; anything else, such as NaN, Infinity or 15f, becomes null."""
+    number = F.when(col(c).cast("string").rlike(DECIMAL_TEXT), col(c).try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def as_int(c: str | Column) -> Column:

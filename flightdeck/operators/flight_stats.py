@@ -123,7 +123,7 @@ def route_map_lines(enriched: DataFrame) -> DataFrame:
 
 def delay_by_distance_band(flights: DataFrame, band: int = 250) -> DataFrame:
     d = as_number("Distance")
-    start = (F.floor(d / band) * band).cast("int")
+    start = F.try_multiply((d / band).try_cast("int"), F.lit(band))
     out = flights.groupBy(start.alias("band_start")).agg(
         F.count(F.lit(1)).alias("flights"), F.count_if(is_late()).alias("late"))
     return out.withColumn("ratio", _ratio("late", "flights"))

@@ -12,6 +12,8 @@ count or a total), never the vertices or edges themselves.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,7 @@ def vertices(edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("airport"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
-             max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6) -> DataFrame:
     """PageRank of weighted directed edges (src, dst, legs); scores sum to 1.
 
     A vertex without outgoing edges spreads its score evenly over all
@@ -53,7 +54,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
     small = n <= BROADCAST_ROW_LIMIT
     ranks = _checkpoint(nodes.select("airport", "sink", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    change = float("inf")
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         r = ranks.select(F.col("airport").alias("src"), "rank")
         r = F.broadcast(r) if small else r
@@ -67,8 +69,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6,
                         F.sum(F.when(F.col("sink"), F.col("rank")).otherwise(0.0)).alias("dangling")
                         ).first()
         ranks, dangling = new.drop("old"), stats["dangling"]
-        if stats["delta"] < tol:
+        # Each round shrinks the change, until nothing but rounding is left of it.
+        if stats["delta"] < tol or stats["delta"] >= change:
             break
+        change = stats["delta"]
     return ranks.select("airport", F.col("rank").alias("rank_score"))
 
 
@@ -78,7 +82,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected components: airport, component (its smallest code), component_size.
 
     Label propagation: every vertex repeatedly takes the smallest label among
@@ -87,7 +91,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     links = _checkpoint(_undirected(edges))
     labels = _checkpoint(vertices(edges).select("airport", F.col("airport").alias("label")))
     small = labels.count() <= BROADCAST_ROW_LIMIT
-    for _ in range(max_iter):
+    while True:
         current = labels.select(F.col("airport").alias("src"), "label")
         offered = links.join(F.broadcast(current) if small else current, "src") \
             .groupBy(F.col("dst").alias("airport")).agg(F.min("label").alias("offer"))
@@ -110,8 +114,7 @@ def busiest_origin(edges: DataFrame) -> DataFrame:
         .orderBy(F.col("legs").desc(), F.col("airport").asc()).limit(1).select("airport")
 
 
-def hops_from(edges: DataFrame, source: DataFrame | str | None = None,
-              max_iter: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, source: DataFrame | str | None = None) -> DataFrame:
     """Fewest directed legs from the source to every reachable airport (breadth-first).
 
     `source` is an airport code, a one-row DataFrame of `airport`, or None for
@@ -124,7 +127,7 @@ def hops_from(edges: DataFrame, source: DataFrame | str | None = None,
     links = _checkpoint(edges.select("src", "dst").distinct())
     visited = _checkpoint(source.select("airport", F.lit(0).alias("hops")))
     frontier = visited
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         reached = links.join(frontier.select(F.col("airport").alias("src")), "src") \
             .select(F.col("dst").alias("airport")).distinct() \
             .join(visited.select("airport"), "airport", "left_anti")

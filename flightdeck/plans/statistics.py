@@ -265,7 +265,7 @@ ROUTE_MAP_LINES_SQL = (
     "FROM e GROUP BY 1, 2, 3, 4, 5")
 
 DELAY_BY_DISTANCE_BAND_SQL = (
-    "SELECT CAST(floor(TRY_CAST(Distance AS DOUBLE) / 250) * 250 AS INTEGER) AS band_start, "
+    "SELECT CAST(trunc(TRY_CAST(Distance AS DOUBLE) / 250) * 250 AS INTEGER) AS band_start, "
     f"count(*) AS flights, {_N_LATE} AS late, {_N_LATE} / count(*) AS ratio FROM flights GROUP BY 1")
 DELAY_BY_SCHEDULED_HOUR_SQL = (
     f"SELECT CAST({_int('CRSDepTime')} // 100 AS INTEGER) AS hour, count(*) AS flights, "

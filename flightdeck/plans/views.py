@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightdeck.functions.columns import DECIMAL_TEXT
 from flightdeck.operators.enrich import enrich_flights
 from flightdeck.sources.tables import read_flight_tables
 
 # An analyst's query over the registered views: the carrier delay report,
 # written as plain SQL against the enriched view.
-CARRIER_DELAY_OVER_VIEWS = """
+_LATE = f"coalesce(CASE WHEN ArrDelay RLIKE r'{DECIMAL_TEXT}' THEN try_cast(ArrDelay AS DOUBLE) END >= 15, false)"
+CARRIER_DELAY_OVER_VIEWS = f"""
 SELECT Description AS FlightsCarrier,
-       count_if(try_cast(ArrDelay AS DOUBLE) >= 15) AS DelayTotCarrier,
+       count_if({_LATE}) AS DelayTotCarrier,
        count(*) AS FlightTotCarrier,
-       count_if(try_cast(ArrDelay AS DOUBLE) >= 15) / count(*) AS RatioCarrier
+       count_if({_LATE}) / count(*) AS RatioCarrier
 FROM flights_full
 GROUP BY Description
-HAVING Description IS NOT NULL AND count_if(try_cast(ArrDelay AS DOUBLE) >= 15) > 0
+HAVING Description IS NOT NULL AND count_if({_LATE}) > 0
 """
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flightdeck.schema import FLIGHT_COLUMNS, require_columns
 
@@ -24,27 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_few_splits(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spreads a scan over all cores when its files give fewer splits than cores.
-
-    A large table arrives in many splits and is returned unchanged. A small
-    one held in a single unsplittable Parquet row group would otherwise run
-    every later step (joins, expansion, writes) in one task; a round-robin
-    exchange of the pruned columns lets them run on every core.
-    """
-    try:
-        parallelism = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(parallelism) if splits < parallelism else df
-
-
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged flight records with their 29 text columns, in file order."""
-    df = read_table(spark, data_dir, "flights")
+    # A table partitioned by Year would else hand that column over as a number.
+    found = read_table(spark, data_dir, "flights").schema
+    text = StructType([StructField(f.name, StringType()) if f.name == "Year" else f for f in found])
+    df = spark.read.schema(text).parquet(table_path(data_dir, "flights"))
     require_columns(df, FLIGHT_COLUMNS, "flights")
-    return spread_few_splits(df.select(*FLIGHT_COLUMNS), spark)
+    return df.select(*FLIGHT_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -20,15 +20,16 @@ from flightdeck.sources.lines import clean_line
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line of the files as text, header lines included, with the file it came from.
 
+    Only a line feed ends a line, so carriage returns stay part of the text.
     Several paths or a glob read as one union of all their lines.
     """
-    return spark.read.text(paths).select(
+    return spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"), "value")
 
 
 def stage_text_lines(lines: DataFrame, uri: str, mode: str = "errorifexists") -> None:
     """Copies lines unchanged into a folder of text part files on any Hadoop file system."""
-    lines.select("value").write.mode(mode).text(uri)
+    lines.select("value").write.mode(mode).option("lineSep", "\n").text(uri)
 
 
 def parse_csv_lines(lines: DataFrame, columns: list[str] | None = None,

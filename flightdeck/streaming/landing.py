@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightdeck.functions.columns import flight_date, is_late
 from flightdeck.operators.enrich import enrich_flights
+from flightdeck.session import path_exists
 from flightdeck.sources.lines import fields_to_columns, parse_flight_lines, validate_lines, with_fields
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
@@ -191,10 +192,9 @@ def monthly_delay_stream(lines: DataFrame, folders: MonthlyDelayFolders, checkpo
 def _committed_newest(spark: SparkSession, newest_dir: str, batch_id: int) -> DataFrame:
     """Per-landing newest dates written by batches before `batch_id`."""
     schema = "landed_at timestamp, newest date, batch_id long"
-    try:
-        df = spark.read.schema(schema).parquet(newest_dir)
-    except Exception:
-        df = spark.createDataFrame([], schema)
+    if not path_exists(spark, newest_dir):
+        return spark.createDataFrame([], "landed_at timestamp, newest date")
+    df = spark.read.schema(schema).parquet(newest_dir)
     return df.where(F.col("batch_id") < batch_id).select("landed_at", "newest")
 
 

@@ -6,8 +6,12 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from flightdeck.cli import main
-from flightdeck.schema import PATH_FLIGHT_COLUMNS
+from flightdeck.schema import PATH_FLIGHT_COLUMNS, ROUTE_PATH_SCHEMA
+from flightdeck.sources.files import read_typed_csv
+from flightdeck.sources.tables import read_flights
 
 
 def test_stage_report_export(spark, small_dir, tmp_path):
@@ -30,3 +34,39 @@ def test_stage_report_export(spark, small_dir, tmp_path):
     table = spark.table("cli_checks.Delays")
     assert table.count() > 0
     assert table.select(*PATH_FLIGHT_COLUMNS).distinct().count() <= 500
+
+
+def test_delivered_files_to_reports_and_export(spark, small_dir, tmp_path):
+    flights = spark.read.parquet(f"{small_dir}/flights.parquet").where("Year >= 2006")
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for name, rows in {"2006": flights.where("Year = 2006"), "2007": flights.where("Year > 2006")}.items():
+        rows.toPandas().to_csv(raw / f"{name}.csv.bz2", index=False)
+    for name in ("planes", "carriers", "airports"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").toPandas().to_csv(raw / f"{name}.csv", index=False)
+    tables = str(tmp_path / "tables")
+    stage = ["stage", "--lookups", str(raw), "--out", tables, "--files"]
+    main([*stage, f"{raw}/2006.csv.bz2"], spark)
+    main([*stage, f"{raw}/200*.csv.bz2"], spark)
+    staged = read_flights(spark, tables)
+    assert staged.count() == flights.count()
+    assert dict(staged.dtypes)["Year"] == "string"
+
+    main(["report", "--tables", tables, "--out", str(tmp_path / "bulk"), "--es-nodes", "nowhere:1"], spark)
+    assert glob.glob(f"{tmp_path}/bulk/index_name=*/part-*")
+    spark.sql("CREATE DATABASE IF NOT EXISTS delivered")
+    main(["export", "--tables", tables, "--csv", str(tmp_path / "csv"), "--table", "delivered.Delays"], spark)
+    from_csv = read_typed_csv(spark, str(tmp_path / "csv"), ROUTE_PATH_SCHEMA)
+    table = spark.table("delivered.Delays")
+    assert from_csv.exceptAll(table).isEmpty() and table.exceptAll(from_csv).isEmpty()
+
+
+def test_a_new_delivery_keeps_earlier_rows(spark, small_dir, tmp_path):
+    lines, out = f"{small_dir}/flight_lines.parquet", str(tmp_path / "staged")
+    main(["stage", "--lines", lines, "--out", out], spark)
+    before = spark.read.parquet(out).count()
+    more = spark.read.parquet(lines).where("value like '2006,%'").limit(1).withColumn("file_name", F.lit("ontime/2006/01/new.csv"))
+    more.write.parquet(str(tmp_path / "more"))
+    for _ in range(2):
+        main(["stage", "--lines", str(tmp_path / "more"), "--out", out], spark)
+    assert spark.read.parquet(out).count() == before + 1
