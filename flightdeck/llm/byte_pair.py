@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.words import in_chunks
 from flightdeck.sources.tables import read_table
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 SHORT_WORD = 48
 NO_MERGE = 1 << 62
 
@@ -66,10 +66,10 @@ class BytePairEncoder:
         self.ids = {b: i for i, b in enumerate(self.token_bytes) if b}
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
-        # The longest token that begins with the given two bytes.
+        # The longest token that begins with the given three bytes.
         self.reach: dict[bytes, int] = {}
         for token in self.ids:
-            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 2))
         # For a pair of adjacent tokens, the merge's rank and, in the last digits, the merged token.
         self.merges: dict[int, int] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
@@ -130,7 +130,7 @@ class BytePairEncoder:
         """The word cut into the longest tokens from left to right."""
         out, at = [], 0
         while at < len(word):
-            for end in range(min(len(word), at + self.reach.get(word[at:at + 2], 1)), at, -1):
+            for end in range(min(len(word), at + self.reach.get(word[at:at + 3], 2)), at, -1):
                 if (token := self.ids.get(word[at:end])) is not None:
                     break
             out.append(token)
