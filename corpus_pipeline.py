@@ -20,10 +20,22 @@ from flightdeck.session import work_path
 from flightdeck.sources.tables import read_table
 
 
+# Rows that a Python worker gets at once; whole texts may be long.
+TEXTS_PER_BATCH = 1_000
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lowers the session's rows per Arrow batch, which bounds the memory of the text stages."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_PER_BATCH:
+        spark.conf.set(key, str(TEXTS_PER_BATCH))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that no language of the labelled ones explains, and those without a letter."""
-    return identify_language(docs.select("*", F.col("text").alias("_text")), train_language_models(docs), "_text") \
-        .where("accepted").select(*docs.columns)
+    _limit_batches(spark)
+    rows = docs.select(F.struct("*").alias("document"))
+    return identify_language(rows, train_language_models(docs), "document.text").where("accepted").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,6 +43,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A row without an id cannot stand for a group and stays.
     """
+    _limit_batches(spark)
     kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns) \
         .union(docs.where("doc_id is null"))
@@ -38,6 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document also holds; all documents stay."""
+    _limit_batches(spark)
     cut = remove_passages(docs, repeated_passages(docs))
     if "n_chars" not in docs.columns:
         return cut
@@ -46,6 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents' tokens into training sequences."""
+    _limit_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -31,7 +31,7 @@ TEXTS_PER_LANGUAGE = 400
 DISCOUNT = 0.75
 UNKNOWN_CHARACTER = 1e-6
 UNDETERMINED = "und"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 # A text is rejected if its entropy exceeds its language's mean by so many
 # deviations, and by at least this share of the mean.
 REJECT_DEVIATIONS = 8.0
