@@ -26,7 +26,7 @@ from flightdeck.llm.words import WordHashes, in_chunks, mix, shingle_set, split_
 from flightdeck.session import work_path
 from flightdeck.sources.tables import read_table
 
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 TILE_ROWS = 2_000
 # A filter of fixed size names the documents to read again; a false match costs a read, never a result.
 FILTER_BITS = 1 << 22
