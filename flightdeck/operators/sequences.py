@@ -38,8 +38,12 @@ def dated_legs(legs: DataFrame) -> DataFrame:
         .where(F.col("flight_date").isNotNull() & F.col("sched").isNotNull())
 
 
-def _slot_window() -> Window:
-    return Window.partitionBy("tail", "flight_date").orderBy("sched")
+# The legs of one aircraft and day at the same scheduled time, and those at earlier ones.
+_SLOT = ["tail", "flight_date", "sched"]
+
+
+def _earlier() -> Window:
+    return Window.partitionBy("tail", "flight_date").orderBy("sched").rangeBetween(Window.unboundedPreceding, -1)
 
 
 def daily_rotations(flights: DataFrame, planes: DataFrame) -> DataFrame:
@@ -51,16 +55,13 @@ def daily_rotations(flights: DataFrame, planes: DataFrame) -> DataFrame:
     legs = dated_legs(registered_legs(flights, planes)).select(
         "tail", "flight_date", "sched", "FlightNum",
         trim_spaces("Origin").alias("origin"), trim_spaces("Dest").alias("dest"))
-    slots = legs.groupBy("tail", "flight_date", "sched").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("dest").alias("_lo"), F.max("dest").alias("_hi"), F.count("dest").alias("_nn"))
-    w = _slot_window()
-    slots = slots.select(
-        "tail", "flight_date", "sched",
-        (F.sum("n").over(w) - F.col("n") + 1).cast("int").alias("leg_no"),
-        F.lag(F.when((F.col("_lo") == F.col("_hi")) & (F.col("_nn") == F.col("n")), F.col("_lo")))
-        .over(w).alias("prev_dest"))
-    out = legs.join(slots, ["tail", "flight_date", "sched"])
+    slot = Window.partitionBy(*_SLOT)
+    agree = (F.min("dest").over(slot) == F.max("dest").over(slot)) \
+        & (F.count("dest").over(slot) == F.count(F.lit(1)).over(slot))
+    # Dealt out by aircraft and day once, which serves both windows.
+    out = legs.repartition("tail", "flight_date").withColumn("_to", F.when(agree, F.col("dest"))) \
+        .withColumn("leg_no", (F.count(F.lit(1)).over(_earlier()) + 1).cast("int")) \
+        .withColumn("prev_dest", F.max(F.struct("sched", "_to")).over(_earlier())["_to"])
     return out.select("tail", "flight_date", "sched", "leg_no", "FlightNum", "origin", "dest",
                       "prev_dest", (F.col("prev_dest") == F.col("origin")).alias("continuous"))
 
@@ -76,13 +77,12 @@ def delay_propagation(flights: DataFrame, planes: DataFrame, threshold: float =
         "tail", "flight_date", "sched", trim_spaces("UniqueCarrier").alias("carrier"),
         F.coalesce(as_number("ArrDelay") >= threshold, F.lit(False)).alias("arr_late"),
         F.coalesce(as_number("DepDelay") >= threshold, F.lit(False)).alias("dep_late"))
-    slots = legs.groupBy("tail", "flight_date", "sched").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("arr_late").alias("n_late"))
-    w = _slot_window()
-    prev = slots.select("tail", "flight_date", "sched",
-                        F.lag("n").over(w).alias("p_n"), F.lag("n_late").over(w).alias("p_late")) \
-        .where(F.col("p_n").isNotNull())
-    pairs = legs.where(F.col("carrier").isNotNull()).join(prev, ["tail", "flight_date", "sched"])
+    slot = Window.partitionBy(*_SLOT)
+    pairs = legs.repartition("tail", "flight_date") \
+        .withColumns({"n": F.count(F.lit(1)).over(slot), "n_late": F.count_if("arr_late").over(slot)}) \
+        .withColumn("_prev", F.max(F.struct("sched", "n", "n_late")).over(_earlier())) \
+        .where(F.col("_prev").isNotNull() & F.col("carrier").isNotNull()) \
+        .select("carrier", "dep_late", F.col("_prev.n").alias("p_n"), F.col("_prev.n_late").alias("p_late"))
     zero = F.lit(0).cast("long")
     out = pairs.groupBy("carrier").agg(
         F.sum("p_n").alias("pairs"),
