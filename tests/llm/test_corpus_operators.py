@@ -115,6 +115,17 @@ def test_passages_shared_by_documents_are_found_and_cut(spark):
     assert repeated_passages(table(spark, [])).count() == 0
 
 
+def test_each_of_several_passages_of_two_documents_is_found(spark):
+    def fresh(seed, words):
+        return prose(seed, words, 10 ** 6)
+    one, two, copy = fresh(1, 80), fresh(2, 80), fresh(3, 600).split()
+    changed = [*copy[:200], *fresh(4, 30).split(), *copy[230:400], *fresh(5, 30).split(), *copy[430:]]
+    texts = [f"{one} {fresh(6, 100)} {two}", f"{one} {fresh(7, 100)} {two}", " ".join(copy), " ".join(changed)]
+    rows = repeated_passages(table(spark, texts)).collect()
+    assert sorted((r["start_word"], r["end_word"]) for r in rows if r["doc_id"] == 1) == [(0, 80), (180, 260)]
+    assert sum(r["equal_words"] for r in rows if r["doc_id"] == 3) == 540
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
 
