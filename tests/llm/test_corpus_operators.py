@@ -126,6 +126,16 @@ def test_each_of_several_passages_of_two_documents_is_found(spark):
     assert sum(r["equal_words"] for r in rows if r["doc_id"] == 3) == 540
 
 
+@pytest.mark.parametrize("others", [1, 20])
+def test_a_passage_is_found_although_earlier_documents_hold_its_pieces(spark, others):
+    passage = prose(200, 80, 10 ** 6).split()
+    pieces = [" ".join(passage[i:i + 30]) for i in (0, 20, 40, 50)]
+    texts = [" ".join(f"{prose(1000 + 10 * i + j, 60, 10 ** 6)} {p}" for j, p in enumerate(pieces)) for i in range(others)]
+    texts += [f"{prose(i, 50, 10 ** 6)} {' '.join(passage)} {prose(i + 2, 50, 10 ** 6)}" for i in (300, 301)]
+    rows = repeated_passages(table(spark, texts)).where(F.col("doc_id") == others + 1).collect()
+    assert [(r["source_id"], r["start_word"], r["end_word"]) for r in rows] == [(others, 50, 130)]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
 
