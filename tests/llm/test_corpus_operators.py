@@ -136,6 +136,19 @@ def test_a_passage_is_found_although_earlier_documents_hold_its_pieces(spark, ot
     assert [(r["source_id"], r["start_word"], r["end_word"]) for r in rows] == [(others, 50, 130)]
 
 
+def test_passages_with_many_changed_words_are_found(spark):
+    texts, steps = [], [10, 8, 6, 5] * 10
+    for i, step in enumerate(steps):
+        passage = prose(5000 + i, 80, 10 ** 6).split()
+        changed = [f"new{i}x{at}" if at % step == step // 2 else word for at, word in enumerate(passage)]
+        texts += [f"{prose(6000 + 4 * i + j, 40, 10 ** 6)} {' '.join(p)} {prose(6002 + 4 * i + j, 40, 10 ** 6)}"
+                  for j, p in enumerate([passage, changed])]
+    found = {(r["source_id"], r["doc_id"]) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found <= {(2 * i, 2 * i + 1) for i in range(len(steps))}
+    for step in set(steps):
+        assert sum((2 * i, 2 * i + 1) in found for i, s in enumerate(steps) if s == step) >= 9
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
 
