@@ -243,12 +243,13 @@ def choose_language(models: LanguageModels, entropy: np.ndarray, sizes: np.ndarr
 
 
 def sample_per_language(df: DataFrame, texts: int, text_column: str, label_column: str) -> DataFrame:
-    """At most `texts` labelled rows of each language, chosen by a hash of the text."""
+    """At most `texts` different labelled texts of each language, chosen by a hash of the text."""
     order = F.xxhash64(text_column, F.lit(7))
-    sizes = df.groupBy(label_column).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = df.select(label_column, order.alias("_order")).distinct().groupBy(label_column).agg(F.count(F.lit(1)).alias("_n"))
     share = (order.cast("double") / F.lit(2.0 ** 64)) + 0.5
     # A generous share first, so that the exact choice orders few rows.
-    likely = df.join(F.broadcast(sizes), label_column).where(share * F.col("_n") <= 2 * texts + 50)
+    likely = df.join(F.broadcast(sizes), label_column).where(share * F.col("_n") <= 2 * texts + 50) \
+        .select(label_column, text_column).distinct()
     rank = F.row_number().over(Window.partitionBy(label_column).orderBy(order, text_column))
     return likely.withColumn("_rank", rank).where(F.col("_rank") <= texts).select(
         F.col(label_column).alias("lang"), F.col(text_column).alias("text"), "_rank")

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from flightdeck.llm.byte_pair import encode_texts
 from flightdeck.llm.fingerprints import fingerprint_edits, likeness
 from flightdeck.llm.jaccard_join import similar_documents
-from flightdeck.llm.language_id import identify_language, train_language_models
+from flightdeck.llm.language_id import identify_language, sample_per_language, train_language_models
 from flightdeck.llm.packing import pack_documents
 from flightdeck.llm.repeated_passages import remove_passages, repeated_passages
 from flightdeck.llm.sharding import assign_shards, slot_owners
@@ -166,6 +166,12 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert train_language_models(df.where("false")) is None
 
 
+def test_copies_of_a_text_count_once_in_the_language_sample(spark):
+    rows = [(f"text {i}", "aa") for i in range(60) for _ in range(1 + 50 * (i % 2))]
+    sample = sample_per_language(spark.createDataFrame(rows, "text string, lang string"), 40, "text", "lang").collect()
+    assert len({r["text"] for r in sample}) == len(sample) == 40
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
