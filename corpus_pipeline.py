@@ -32,10 +32,16 @@ def _limit_batches(spark: SparkSession) -> None:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that no language of the labelled ones explains, and those without a letter."""
+    """Drops the documents that no language of the labelled ones explains, and those without a letter.
+
+    If no document is labelled, there is nothing to compare with, and all with a letter stay.
+    """
     _limit_batches(spark)
+    models = train_language_models(docs)
+    if models is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("document"))
-    return identify_language(rows, train_language_models(docs), "document.text").where("accepted").select("document.*")
+    return identify_language(rows, models, "document.text").where("accepted").select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_known_languages
 
 LETTERS = {"aa": "abcde", "bb": "fghij"}
 
@@ -33,3 +33,9 @@ def test_stages_keep_clean_documents_and_the_columns(spark):
     empty = docs.where("false")
     for _, stage in STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_documents_stay_if_none_has_a_language(spark):
+    rows = [(0, "some words", None), (1, "été", None), (2, "12 34", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == {0, 1}
