@@ -264,8 +264,9 @@ def similar_documents(df: DataFrame, id_column: str = "doc_id", text_column: str
     Two texts are similar if 100 times their common shingles is at least 80
     times all their shingles. A null text or one without words has none and is
     linked with nothing, so its component is its own id. Each row of `df` gives
-    one row, repeated ones too; ids are integers. A row without an id takes part
-    like any other, but names no component.
+    one row, repeated ones too; ids are integers. A row without an id links
+    no others: it joins the component of a document with the same shingles, and has
+    none if there is no such document.
     """
     spark = df.sparkSession
     path = work_path(spark, "shingle-sets")
