@@ -46,13 +46,11 @@ def each_at_most(dfs: list[DataFrame], max_rows: int,
                  max_bytes: int = BROADCAST_BYTE_LIMIT) -> list[bool]:
     """For each DataFrame, whether it holds at most `max_rows` rows and `max_bytes` bytes.
 
-    One small job checks them all: each side contributes at most
-    `max_rows + 1` rows, counted and measured per side, so the check stays
-    cheap even for a side far over the bound.
+    One job counts and measures them all in parallel; only its sums are gathered.
     """
     tagged = None
     for i, df in enumerate(dfs):
-        part = df.limit(max_rows + 1).select(F.lit(i).alias("_side"), _row_bytes(df).alias("_bytes"))
+        part = df.select(F.lit(i).alias("_side"), _row_bytes(df).alias("_bytes"))
         tagged = part if tagged is None else tagged.unionByName(part)
     stats = {r["_side"]: (r["n"], r["b"]) for r in tagged.groupBy("_side").agg(
         F.count(F.lit(1)).alias("n"), F.sum("_bytes").alias("b")).collect()}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flightdeck.schema import FLIGHT_COLUMNS, require_columns
+from flightdeck.sinks.deliveries import published_deliveries, read_deliveries
 
 TABLE_NAMES = ("flights", "planes", "carriers", "airports", "flight_lines")
 
@@ -27,10 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged flight records with their 29 text columns, in file order."""
+    path = table_path(data_dir, "flights")
+    if published_deliveries(spark, path):
+        return read_deliveries(spark, path, StructType([StructField(c, StringType()) for c in FLIGHT_COLUMNS]), ("Year",))
     # A table partitioned by Year would else hand that column over as a number.
     found = read_table(spark, data_dir, "flights").schema
     text = StructType([StructField(f.name, StringType()) if f.name == "Year" else f for f in found])
-    df = spark.read.schema(text).parquet(table_path(data_dir, "flights"))
+    df = spark.read.schema(text).parquet(path)
     require_columns(df, FLIGHT_COLUMNS, "flights")
     return df.select(*FLIGHT_COLUMNS)
 
