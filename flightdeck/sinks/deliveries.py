@@ -33,7 +33,7 @@ def published_deliveries(spark: SparkSession, path: str) -> list[str]:
 
 
 def delivery_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The source files of all deliveries that count (and what else was recorded with them), or None."""
+    """The source files of all deliveries that count, each with its delivery and what else was recorded, or None."""
     names = published_deliveries(spark, path)
     if not names:
         return None
@@ -62,7 +62,7 @@ def publish_delivery(rows: DataFrame, records: DataFrame, path: str, partition_b
     spark = rows.sparkSession
     name = f"d{len(published_deliveries(spark, path)):08d}-{uuid.uuid4().hex}"
     record = f"{path}/{_RECORDS}/{name}"
-    records.write.parquet(record)
+    records.withColumn(DELIVERY, F.lit(name)).write.parquet(record)
     if spark.read.parquet(record).isEmpty():
         return None
     # Rows of a folder meet in few tasks; adaptive execution splits a folder with an outsized share.
