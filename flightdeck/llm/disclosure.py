@@ -290,8 +290,12 @@ def joined(spans: str) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def span_digests(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """How much personal data of each kind the rows of `private_spans` have, a digest of its places, and all spans as text."""
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long) as n_{k}") for k in KINDS]
+    return found.select(id_column, *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
 def document_disclosures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the personal data of all documents."""
-    found = private_spans(read_table(spark, sf_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return span_digests(private_spans(read_table(spark, sf_dir, "documents")))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from flightdeck.llm.disclosure import base_spans, passes_luhn, private_spans, sanitised
+from flightdeck.llm.disclosure import base_spans, passes_luhn, private_spans, sanitised, span_digests
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -64,6 +65,12 @@ def test_a_word_that_comes_with_one_entity_alone_reveals_it(spark):
     last = by_id[len(texts) + 5]
     assert [(s.start, s.kind, s.end) for s in last.base] == [(200_000, "card", 200_019)]
     assert by_id[None].base[0].kind == "email"
+    digests = {r.doc_id: r for r in span_digests(private_spans(df)).collect()}
+    for i in (0, 152, 170, len(texts), len(texts) + 5):
+        r = digests[i]
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s.kind == k for s in by_id[i].base) for k in ("email", "ip", "card", "phone"))
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{s.kind}:{s.start}:{s.end}" for s in by_id[i].base).encode()).hexdigest()
+        assert r.spans == ",".join(f"{s.kind}:{s.start}:{s.end}" for s in by_id[i].spans)
     text = texts[156]
     assert "Quill" not in sanitised(text, [tuple(s) for s in by_id[156].spans])
     assert private_spans(df.limit(0)).count() == 0
