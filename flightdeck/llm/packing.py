@@ -12,7 +12,9 @@ in parallel and looks their places up.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,11 +35,26 @@ END_OF_DOCUMENT = 0
 NUMBERING_BLOCKS = 1024
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: its own if it is visible, else one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return {b: chr(b if b in visible else next(others)) for b in range(256)}
+
+
+BYTE_LETTERS = _byte_letters()
+# Punctuation that is a token of its own beside letters, and never part of a special token.
+_EDGES = b'.,!?;:*#$%&()"-'
+
+
 class WordIds(dict):
     """Token ids of each word as little-endian 32-bit integers, for the words seen of late.
 
     The tokenizer drops white space and never joins words across it, so a
-    text's ids are those of its words in a row.
+    text's ids are those of its words in a row. A vocabulary that lower-cases
+    words and parts letters from punctuation also has the ids of a word's parts
+    in a row, so punctuation is set apart, and letters in their normal form go
+    straight to the merges.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,14 +62,38 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        steps = json.loads(self.tokenizer.to_str())
+        kinds = [[part["type"] for part in (steps[name] or {}).get(parts, [])]
+                 for name, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self.parts_letters = kinds == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]
+        self.merges = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, dtype="<u4").tobytes()
+        value = self._of_parts(word) if self.parts_letters else None
+        if value is None:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+            value = np.array(ids, dtype="<u4").tobytes()
+        self[word] = value
         return value
 
+    def _of_parts(self, word: bytes) -> bytes | None:
+        """The ids of letters with or without punctuation around them; None for any other word."""
+        key = word.lower() if word.isascii() else word
+        core = key.strip(_EDGES)
+        text = core.decode("utf-8", "replace")
+        if not text.isalpha():
+            return None
+        if core != word:
+            at = key.index(core)
+            before, after = key[:at], key[at + len(core):]
+            return (self[before] if before else b"") + self[core] + (self[after] if after else b"")
+        if text != text.lower() or not unicodedata.is_normalized("NFC", text):
+            return None
+        letters = text if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+        return np.array([token.id for token in self.merges.tokenize(letters)], dtype="<u4").tobytes()
+
     def document(self, text: str | None) -> bytes:
         words = (text or "").encode("utf-8", "replace").split()
         return b"".join(map(self.__getitem__, words)) + END_OF_DOCUMENT.to_bytes(4, "little")
