@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.llm.bit_filter import filter_bits
 from flightdeck.llm.words import in_chunks, shingle_set
 from flightdeck.session import work_path
 from flightdeck.sources.tables import read_table
@@ -42,7 +43,6 @@ TEXTS_SHARE = 0.2
 # From this share of an entity's information on, a word reveals it.
 DISCLOSURE = 0.9
 COUNTED_WORDS = 200_000
-MOST_FILTER_BITS = 1 << 27
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number's match can only begin with its first digit; saying so keeps long numbers cheap.
@@ -136,17 +136,6 @@ class WantedTerms(dict):
         return value
 
 
-def _filter_bits(terms: DataFrame) -> np.ndarray:
-    """Bits of all `term` values, sixteen or more per term as far as the greatest size allows."""
-    size = min(MOST_FILTER_BITS, 1 << max(10, (16 * terms.count() - 1).bit_length()))
-    place = F.pmod("term", F.lit(size))
-    words = terms.groupBy(F.shiftright(place, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(term, {size}) % 64 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(size // 64, dtype=np.uint64)
-    bits[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def _scan_entities(texts: DataFrame) -> DataFrame:
     """For each text with personal data: a hash that copies mostly share, and each entity with the words near it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +158,7 @@ def _scan_entities(texts: DataFrame) -> DataFrame:
 
 def _count_documents(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many documents each of `terms` stands."""
-    bits = _filter_bits(terms)
+    bits = filter_bits(terms, "term")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, counts = WantedTerms(bits), Counter()
@@ -227,7 +216,7 @@ def private_spans(df: DataFrame, id_column: str = "doc_id", text_column: str = "
     path = work_path(spark, "revealing-terms")
     revealing_terms(df, text_column).write.parquet(path)
     terms = spark.read.parquet(path)
-    bits = _filter_bits(terms)
+    bits = filter_bits(terms, "term")
     some = bool(bits.any())
     kind = df.schema[id_column].dataType.simpleString()
     span = "array<struct<start: long, kind: int, end: long>>"
