@@ -38,9 +38,23 @@ REJECT_DEVIATIONS = 8.0
 REJECT_SHARE = 0.6
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+# Characters such as the half sign or a circled one, which word patterns take for letters. Few texts have one beyond U+FFFF.
+_OTHER_NUMBERS = [c for c in map(chr, range(0x80, 0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal()]
+_NUMBERS = re.compile(f"[{''.join(c for c in _OTHER_NUMBERS if c < chr(0x10000))}]")
+_ALL_NUMBERS = re.compile(f"[{''.join(_OTHER_NUMBERS)}]")
+_RARE = re.compile("[\U00010000-\U0010ffff]")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters of a text."""
+    if not text.isascii():
+        numbers = _ALL_NUMBERS if _RARE.search(text) else _NUMBERS
+        if numbers.search(text):
+            text = numbers.sub(" ", text)
+    return _LETTERS.findall(text)
+
+
 def _gram_hashes(codes: np.ndarray, order: int) -> np.ndarray:
     """Hash of the `order` characters that end at each position, for rows of codes."""
     total = np.full(codes.shape[0] - order + 1, order, dtype=np.uint64)
@@ -177,7 +191,7 @@ class TextScorer:
         if not new:
             return
         # A run between spaces may hold several words, or none.
-        words = [_LETTERS.findall(r) for r in new]
+        words = [letter_runs(r) for r in new]
         flat = [w for ws in words for w in ws]
         run_of = np.repeat(np.arange(len(new)), [len(ws) for ws in words])
         scores = np.zeros((len(new), len(self.models.languages)))
@@ -267,7 +281,7 @@ def train_language_models(labelled: DataFrame, text_column: str = "text", label_
         return None
     sample = sample.sort_values(["lang", "_rank"])
     held = (sample["_rank"] % 4 == 0).to_numpy()
-    counts = sample[~held].assign(word=[_LETTERS.findall(t.lower()) for t in sample[~held]["text"]]) \
+    counts = sample[~held].assign(word=[letter_runs(t.lower()) for t in sample[~held]["text"]]) \
         [["lang", "word"]].explode("word").dropna().groupby(["lang", "word"]).size().reset_index(name="n")
     languages = sorted(counts["lang"].unique())
     if not languages:
@@ -310,6 +324,21 @@ def identify_language(df: DataFrame, models: LanguageModels | None, text_column:
     return source.mapInArrow(run, f"{fields}{', ' if fields else ''}lang_pred string, score double, accepted boolean")
 
 
+def keep_identified(df: DataFrame, models: LanguageModels, text_column: str = "text") -> DataFrame:
+    """The rows of `df` whose text is accepted as one of the languages; its columns stay as they are."""
+    at = df.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(models)
+        for batch in batches:
+            accepted = [choose_language(models, *scorer.entropies(texts))[2]
+                        for texts in in_chunks(v.as_py() for v in batch.column(at))]
+            if accepted:
+                yield batch.filter(pa.array(np.concatenate(accepted)))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """True for the quarter of documents that the models never learn from."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))

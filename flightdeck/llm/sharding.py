@@ -46,7 +46,7 @@ def slot_owners(shards: list[str], table_size: int = TABLE_SIZE) -> list[int]:
 
 def assign_shards(df: DataFrame, key: str, shards: list[str] | int = SHARDS,
                   table_size: int = TABLE_SIZE) -> DataFrame:
-    """`df` with the columns slot (int) and shard (string), which replace any of these names.
+    """`df` with the columns slot (int) and shard (string), which replace any of these names, even the key.
 
     Equal keys go to the same shard; null is a key like any other. Every row
     stays, repeated ones too, and an empty table stays empty.
@@ -56,10 +56,10 @@ def assign_shards(df: DataFrame, key: str, shards: list[str] | int = SHARDS,
     labels = F.array(*[F.lit(n) for n in names])
     table = df.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias("slot", "_owner")) \
         .select("slot", F.get(labels, F.col("_owner").cast("int")).alias("shard"))
-    placed = df.drop("slot", "shard") if key not in ("slot", "shard") else df.withColumnRenamed(key, "_key")
-    slot = F.pmod(F.xxhash64(placed["_key" if "_key" in placed.columns else key]), F.lit(table_size)).cast("int")
-    return placed.withColumn("slot", slot).join(F.broadcast(table), "slot") \
-        .select(*placed.columns, "slot", "shard")
+    kept = [df[c] for c in df.columns if c not in ("slot", "shard")]
+    slot = F.pmod(F.xxhash64(df[key]), F.lit(table_size)).cast("int")
+    placed = df.select(*kept, slot.alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select(*placed.columns, "shard")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

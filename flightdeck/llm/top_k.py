@@ -30,6 +30,9 @@ MOST_LENGTHS = 500
 # From this cosine on, the main axis rules out more than the length does.
 STEEP_COSINE = 0.9
 
+# Below this a double holds every integer, so that sums of products are exact.
+LARGEST = 2 ** 53
+
 BLOCK = "ids binary, vectors binary, width int"
 
 
@@ -143,11 +146,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K, id_column: st
     """query_id, rank, vec_id and score of each query's `k` best rows other than itself; ties to the smaller id.
 
     `is_query` chooses the queries by `id`. Vectors of fewer components count
-    as filled up with zeros. An empty table gives no rows.
+    as filled up with zeros. An empty table gives no rows. Vectors so long that a
+    product could exceed 2^53 raise an error.
     """
     rows = reliable_checkpoint(usable_vectors(vectors, id_column, vector_column).withColumn(
         "_size", F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
-    n = rows.count()
+    n, longest = rows.agg(F.count("*"), F.max("_size")).first()
+    if (longest or 0) >= LARGEST:
+        raise ValueError("products of these vectors may be too large for exact scores")
     # Tiles hold similar lengths; where many vectors share a length, a hash of the id divides them.
     lengths = max(1, min(MOST_LENGTHS, n // TILE_ROWS))
     splits = -(-n // (lengths * TILE_ROWS)) if n else 1
@@ -164,12 +170,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = K, id_column: st
                      "block").drop("longest")
     listed = [(r["tile"], r["longest"]) for r in tiles.select("tile", "longest").collect()]
     if not listed:
-        return _ranked(_score(_paired(blocks, tiles, []), k), k).select("query_id", "rank", "vec_id", "score")
+        return _ranked(_score(_paired(_with_least(blocks, None), tiles, []), k), k).select("query_id", "rank", "vec_id", "score")
     first = max(listed, key=lambda t: (t[1], -t[0]))[0]
-    rest = [t for t, _ in listed if t != first]
+    leader = [t for t in listed if t[0] == first]
+    rest = [t for t in listed if t[0] != first]
     nothing = F.lit(float("-inf"))
     blocks = reliable_checkpoint(blocks)
-    leading = reliable_checkpoint(_ranked(_score(_paired(_with_least(blocks, None), tiles, [first]), k), k))
+    leading = reliable_checkpoint(_ranked(_score(_paired(_with_least(blocks, None), tiles, leader), k), k))
     least = leading.groupBy("query_id").agg(F.max(F.when(F.col("rank") == k, F.col("score").cast("double"))).alias("least")) \
         .select(F.col("query_id"), F.coalesce("least", nothing).alias("least"),
                 F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(groups)).alias("block"))
@@ -186,19 +193,26 @@ def _with_least(blocks: DataFrame, least: DataFrame | None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            packed = []
-            for ids, known in zip(batch["ids"], batch["_least"]):
+            packed, reach = [], []
+            for ids, vectors, width, known in zip(batch["ids"], batch["vectors"], batch["width"], batch["_least"]):
                 found = {r["query_id"]: r["least"] for r in known} if known is not None else {}
-                packed.append(np.array([found.get(i, -np.inf) for i in np.frombuffer(ids, dtype="<i8").tolist()]).tobytes())
-            yield batch.drop(columns="_least").assign(least=packed)
-
-    return blocks.join(held, "block", "left").mapInPandas(run, f"block long, {BLOCK}, least binary")
-
-
-def _paired(blocks: DataFrame, tiles: DataFrame, wanted: list[int]) -> DataFrame:
-    """Every block of queries beside every wanted tile."""
-    listed = F.array(*[F.lit(t) for t in wanted]).cast("array<long>")
-    return blocks.withColumn("tile", F.explode(listed)).join(
+                least = np.array([found.get(i, -np.inf) for i in np.frombuffer(ids, dtype="<i8").tolist()])
+                own = np.sqrt((np.frombuffer(vectors).reshape(-1, width) ** 2).sum(axis=1))
+                # A candidate this long may reach the score of some query; a little less, for rounding.
+                needed = np.divide(least, own, out=np.where(least > 0, np.inf, 0.0), where=(own > 0) & (least > 0))
+                packed.append(least.tobytes())
+                reach.append(float(needed.min()) * (1 - 1e-9))
+            yield batch.drop(columns="_least").assign(least=packed, reach=reach)
+
+    return blocks.join(held, "block", "left").mapInPandas(run, f"block long, {BLOCK}, least binary, reach double")
+
+
+def _paired(blocks: DataFrame, tiles: DataFrame, wanted: list[tuple[int, float]]) -> DataFrame:
+    """Every block of queries beside those of the wanted tiles (with their greatest lengths) that are long enough for it."""
+    listed = F.array(*[F.struct(F.lit(t).cast("long").alias("tile"), F.lit(float(n)).alias("longest")) for t, n in wanted]) \
+        .cast("array<struct<tile: long, longest: double>>")
+    near = F.transform(F.filter(listed, lambda t: t["longest"] >= F.col("reach")), lambda t: t["tile"])
+    return blocks.withColumn("tile", F.explode(near)).drop("reach").join(
         tiles.select("tile", F.col("ids").alias("tile_ids"), F.col("vectors").alias("tile_vectors"),
                      F.col("width").alias("tile_width")), "tile")
 
