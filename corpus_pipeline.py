@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.jaccard_join import similar_documents
-from flightdeck.llm.language_id import identify_language, train_language_models
+from flightdeck.llm.language_id import keep_identified, train_language_models
 from flightdeck.llm.packing import pack_documents
 from flightdeck.llm.repeated_passages import remove_passages, repeated_passages
 from flightdeck.session import work_path
@@ -40,28 +40,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = train_language_models(docs)
     if models is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(F.struct("*").alias("document"))
-    return identify_language(rows, models, "document.text").where("accepted").select("document.*")
+    return keep_identified(docs, models)
+
+
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    """Ids that several rows have; as a rule there is none."""
+    return docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of least id of each group of near duplicates; repeated rows count as one document.
+    """Keeps the document of least id of each group of near duplicates; rows of equal id and text count as one document.
 
-    A row without an id cannot stand for a group and stays.
+    Of different texts with the same id, none is lost. A row without an id
+    cannot stand for a group and stays.
     """
     _limit_batches(spark)
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns) \
-        .union(docs.where("doc_id is null"))
+    kept = docs.join(similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi") \
+        .select(*docs.columns)
+    repeated = _repeated_ids(docs)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+            kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    return kept.union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document also holds; all documents stay."""
+    """Cuts passages that an earlier document also holds; all documents stay, and those that share an id stay whole."""
     _limit_batches(spark)
+    repeated = _repeated_ids(docs)
+    whole = None
+    if not repeated.isEmpty():
+        whole = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns)
+        docs = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
     cut = remove_passages(docs, repeated_passages(docs))
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut if whole is None else cut.union(whole)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
