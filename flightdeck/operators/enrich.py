@@ -127,8 +127,8 @@ def join_airport(df: DataFrame, airports: DataFrame, role: str,
 
 def enrich_flights(flights: DataFrame, planes: DataFrame, carriers: DataFrame,
                    airports: DataFrame,
-                   broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The 45-column enriched flight table.
+                   broadcast_rows: int | None = BROADCAST_ROW_LIMIT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 45-column enriched flight table, followed by the further flight columns named in `keep`.
 
     Joins run in a fixed order (aircraft, carrier, origin, destination); with
     inner joins the order does not change the rows, only the plan.
@@ -141,9 +141,9 @@ def enrich_flights(flights: DataFrame, planes: DataFrame, carriers: DataFrame,
         plane_l, carrier_l = (F.broadcast(x) if ok else x for x, ok in zip((plane_l, carrier_l), small))
         if small[2]:
             origin, dest = F.broadcast(origin), F.broadcast(dest)
-    df = _join(flights.select(*FLIGHT_COLUMNS), plane_l, "TailNum", _PLANE_KEY)
+    df = _join(flights.select(*FLIGHT_COLUMNS, *keep), plane_l, "TailNum", _PLANE_KEY)
     df = _join(df, carrier_l, "UniqueCarrier", _CARRIER_KEY)
     df = join_airport(df, airports, "origin", lookup=origin)
     df = join_airport(df, airports, "dest", lookup=dest)
-    return df.select(*ENRICHED_COLUMNS)
+    return df.select(*ENRICHED_COLUMNS, *keep)
 

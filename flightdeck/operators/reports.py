@@ -128,27 +128,34 @@ def report_label(report: Column, key: Column, legacy_labels: bool = False) -> Co
     return out.otherwise(key)
 
 
-def all_reports(enriched: DataFrame, threshold: float = LATE_THRESHOLD_MINUTES,
-                keep_all_groups: bool = False, labelled: bool = True,
-                legacy_labels: bool = False,
-                reports: list[ReportSpec] | None = None) -> DataFrame:
-    """All reports in long form: report, report_key, late_flights, total_flights, ratio.
+def report_counts(enriched: DataFrame, threshold: float = LATE_THRESHOLD_MINUTES,
+                  reports: list[ReportSpec] | None = None, per: tuple[str, ...] = ()) -> DataFrame:
+    """Late and total flights of every raw report key, also apart for each value of the columns `per`.
 
-    One scan, one expansion to (report, key) pairs and one aggregate. Rows
-    equal those of the single reports; `keep_all_groups` keeps null keys and
-    groups without a late flight.
+    One scan, one expansion to (report, key) pairs and one aggregate.
     """
-    specs = reports or REPORTS
     pairs = F.array(*[
         F.struct(F.lit(s.name).alias("report"), s.key().cast("string").alias("report_key"))
-        for s in specs
+        for s in reports or REPORTS
     ])
-    expanded = enriched.select(is_late("ArrDelay", threshold).alias("_late"), pairs.alias("_p")) \
-        .select("_late", F.inline("_p"))
-    out = expanded.groupBy("report", "report_key").agg(
+    expanded = enriched.select(*per, is_late("ArrDelay", threshold).alias("_late"), pairs.alias("_p")) \
+        .select(*per, "_late", F.inline("_p"))
+    return expanded.groupBy(*per, "report", "report_key").agg(
         F.count_if("_late").alias("late_flights"),
         F.count(F.lit(1)).alias("total_flights"),
     )
+
+
+def all_reports(enriched: DataFrame, threshold: float = LATE_THRESHOLD_MINUTES,
+                keep_all_groups: bool = False, labelled: bool = True,
+                legacy_labels: bool = False,
+                reports: list[ReportSpec] | None = None) -> DataFrame:
+    """All reports in long form: report, report_key, late_flights, total_flights, ratio.
+
+    Rows equal those of the single reports; `keep_all_groups` keeps null keys
+    and groups without a late flight.
+    """
+    out = report_counts(enriched, threshold, reports)
     if not keep_all_groups:
         out = out.where(F.col("report_key").isNotNull() & (F.col("late_flights") > 0))
     key = F.col("report_key")

@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightdeck.functions.columns import as_int, as_number, clock_minutes, flight_date, trim_spaces
+from flightdeck.functions.columns import (
+    LATE_THRESHOLD_MINUTES, as_int, as_number, clock_minutes, flight_date, is_late, trim_spaces,
+)
 from flightdeck.operators.enrich import BROADCAST_ROW_LIMIT, sized_broadcast
+from flightdeck.schema import FLIGHT_COLUMNS
 
 
 def registered_legs(flights: DataFrame, planes: DataFrame,
@@ -99,6 +102,33 @@ def delay_propagation(flights: DataFrame, planes: DataFrame, threshold: float =
         .alias("p_late_after_ontime"))
 
 
+def delay_origins(flights: DataFrame, planes: DataFrame, threshold: float = LATE_THRESHOLD_MINUTES) -> DataFrame:
+    """Each late leg with the leg of the same aircraft and day at which its delay began.
+
+    A late leg inherits its delay if the aircraft's previous leg that day was
+    late and ended where this one starts. Repeated rows count once. Different
+    legs of one aircraft at the same scheduled time contradict each other, so
+    none of them counts. Legs are dealt out once, by aircraft and day.
+    """
+    codes = {c: trim_spaces(c) for c in ("UniqueCarrier", "TailNum", "Origin", "Dest")}
+    flown = flights.where(F.coalesce(F.col("Cancelled") != "1", F.lit(True)))
+    legs = dated_legs(registered_legs(flown, planes)) \
+        .select("tail", "flight_date", "sched", *[codes.get(c, F.col(c)).alias(c) for c in FLIGHT_COLUMNS]) \
+        .repartition("tail", "flight_date").distinct() \
+        .withColumn("_rivals", F.count(F.lit(1)).over(Window.partitionBy(*_SLOT))).where("_rivals = 1") \
+        .select("tail", "flight_date", "sched", F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
+                is_late("ArrDelay", threshold).alias("_late"))
+    day = Window.partitionBy("tail", "flight_date").orderBy("sched")
+    handed_on = F.lag(F.when(F.col("_late"), F.col("dest"))).over(day)
+    inherits = F.col("_late") & F.coalesce(handed_on == F.col("origin"), F.lit(False))
+    numbered = legs.withColumns({"_inherits": inherits, "_no": F.row_number().over(day)})
+    first = F.last(F.when(~F.col("_inherits"), F.struct("sched", "origin", "dest", "_no")), ignorenulls=True).over(day)
+    return numbered.withColumn("_first", first).where("_late").select(
+        "tail", "flight_date", "sched", "origin", "dest", F.col("_first.sched").alias("first_sched"),
+        F.col("_first.origin").alias("first_origin"), F.col("_first.dest").alias("first_dest"),
+        (F.col("_no") - F.col("_first._no")).alias("legs_back"))
+
+
 def aircraft_utilization(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """Legs, flown legs, airborne minutes and service days per registered aircraft and year."""
     legs = registered_legs(flights, planes)

@@ -28,6 +28,11 @@ def connection_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.connection_counts(read_flights(spark, data_dir))
 
 
+def delay_origin_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every late arrival with the leg of its aircraft's day at which the delay began."""
+    return Q.delay_origins(read_table(spark, data_dir, "fleet_flights"), read_table(spark, data_dir, "planes"))
+
+
 def _int(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END)"
 
@@ -100,3 +105,27 @@ FROM v a JOIN v b ON a.carrier = b.carrier AND a.d = b.d AND a.dest = b.origin
 WHERE b.dest <> a.origin AND b.dep - a.arr BETWEEN 45 AND 180
 GROUP BY 1, 2
 """
+
+# Walks back from every late leg, one leg at a time.
+DELAY_ORIGIN_LEGS_SQL = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT * REPLACE (trim(UniqueCarrier) AS UniqueCarrier, trim(TailNum) AS TailNum,
+                                      trim(Origin) AS Origin, trim(Dest) AS Dest)
+           FROM fleet_flights
+           WHERE Cancelled IS DISTINCT FROM '1' AND trim(TailNum) IN (SELECT trim(tailnum) FROM planes)),
+d AS (SELECT TailNum AS tail, {_date_sql()} AS flight_date, {_int('CRSDepTime')} AS sched, Origin AS origin,
+             Dest AS dest, coalesce(TRY_CAST(ArrDelay AS DOUBLE) >= 15, false) AS late FROM r),
+l AS (SELECT tail, flight_date, sched, any_value(origin) AS origin, any_value(dest) AS dest, any_value(late) AS late
+      FROM d WHERE flight_date IS NOT NULL AND sched IS NOT NULL GROUP BY ALL HAVING count(*) = 1),
+p AS (SELECT l.tail, l.flight_date, l.sched, max(b.sched) AS before
+      FROM l JOIN l b ON b.tail = l.tail AND b.flight_date = l.flight_date AND b.sched < l.sched GROUP BY ALL),
+s AS (SELECT l.tail, l.flight_date, l.sched, b.sched AS before, b.origin, b.dest
+      FROM l JOIN p USING (tail, flight_date, sched)
+      JOIN l b ON b.tail = l.tail AND b.flight_date = l.flight_date AND b.sched = p.before
+      WHERE l.late AND b.late AND b.dest = l.origin),
+w AS (SELECT tail, flight_date, sched, origin, dest, sched AS first_sched, origin AS first_origin,
+             dest AS first_dest, 0 AS legs_back FROM l WHERE late
+      UNION ALL
+      SELECT w.tail, w.flight_date, w.sched, w.origin, w.dest, s.before, s.origin, s.dest, w.legs_back + 1
+      FROM w JOIN s ON s.tail = w.tail AND s.flight_date = w.flight_date AND s.sched = w.first_sched)
+SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY tail, flight_date, sched ORDER BY legs_back DESC) = 1
+"""

@@ -231,14 +231,21 @@ def _long_sql(name: str, key: str, label: str, all_groups: bool) -> str:
             f"GROUP BY {key}) late ON tot.k = late.k")
 
 
-def _all_reports_sql(all_groups: bool, legacy: bool = False, where: str = "") -> str:
-    parts = [
+def _report_keys(legacy: bool) -> list[tuple[str, str, str]]:
+    """Name, key and label of each report."""
+    return [
         ("year", "Year", "tot.k"), ("month", "Month", _MONTH_LABEL),
         ("carrier", "Description", "tot.k"),
         ("dayOfWeek", "DayOfWeek", _WEEKDAY_LEGACY_LABEL if legacy else _WEEKDAY_LABEL),
         ("time", _HOUR_KEY, "tot.k"), ("OriDes", _ROUTE_KEY, "tot.k"), ("Modelo", "model", "tot.k"),
     ]
-    union = "\nUNION ALL\n".join(_long_sql(n, k, lab, all_groups) for n, k, lab in parts)
+
+
+PUBLISHED_KEYS = _report_keys(legacy=True)
+
+
+def _all_reports_sql(all_groups: bool, legacy: bool = False, where: str = "") -> str:
+    union = "\nUNION ALL\n".join(_long_sql(n, k, lab, all_groups) for n, k, lab in _report_keys(legacy))
     enriched_sql = ENRICHED_FLIGHTS_SQL + (f" WHERE {where}" if where else "")
     return (f"WITH e AS ({enriched_sql}), r AS ({union})\n"
             "SELECT report, report_key, late_flights, total_flights, "

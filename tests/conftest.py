@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from flightdeck.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("flights", "planes", "carriers", "airports", "flight_lines")
+TABLES = ("flights", "planes", "carriers", "airports", "flight_lines", "fleet_flights")
 
 
 @pytest.fixture(scope="session")
