@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from conftest import canonical
+from flightdeck.operators.late_arrivals import adjusted_carrier_delay, history_features, late_patterns
 from flightdeck.operators.sequences import delay_origins
 from flightdeck.operators.shifts import delay_shifts, period_starts
 from flightdeck.plans import running_reports
@@ -103,6 +104,32 @@ def test_typed_times_cross_midnight_and_time_zones(spark):
     assert not any(write_typed_flights(df.limit(0), tempfile.mkdtemp(prefix="typed-") + "/t").unreadable.values())
 
 
+def test_carriers_are_compared_within_the_same_settings(spark):
+    rows = [{"UniqueCarrier": c, "Origin": o, "CRSDepTime": "910", "ArrDelay": d}
+            for c, o, d in [("X", "A", "20"), ("X", "A", "30"), ("Y", "A", "0"), ("Y ", "A", "NA"), ("X", "B", "0")]]
+    assert canonical(map(tuple, adjusted_carrier_delay(_flights(spark, rows)).collect())) == \
+        canonical([("X", 3, 2, 1.0, 2.0), ("Y", 2, 0, 1.0, 0.0)])
+
+
+def test_patterns_cover_their_share_of_all_flights(spark):
+    rows = [{"UniqueCarrier": c, "Origin": o, "Dest": None, "Month": "x", "ArrDelay": d}
+            for c, o, d in [("X", "A", "20"), ("X", "A", "30"), ("X", "B", "0"), ("Y", "B", "0")]]
+    got = late_patterns(_flights(spark, rows), min_share=0.5).drop("dest", "month", "weekday", "hour")
+    assert canonical(map(tuple, got.collect())) == canonical(
+        [("X", None, 3, 2, 2 / 3, 4 / 3), (None, "A", 2, 2, 1.0, 2.0), (None, "B", 2, 0, 0.0, 0.0), ("X", "A", 2, 2, 1.0, 2.0)])
+
+
+def test_history_holds_the_days_before_a_flight_only(spark):
+    rows = [{"DayofMonth": day, "UniqueCarrier": c, "Origin": "A", "Dest": to, "ArrDelay": d}
+            for day, c, to, d in [("1", "X", "B", "20"), ("1", "X", "C", "0"), ("2", "Y", "B", "20"), ("30", "X", "B", "0"),
+                                  ("30", None, "B", "0"), ("32", "X", "B", "0")]]
+    got = history_features(_flights(spark, rows)).select("DayofMonth", "UniqueCarrier", "Dest", "carrier_flights", "carrier_late",
+                                                         "origin_flights", "origin_late", "route_flights", "route_late")
+    assert canonical(map(tuple, got.collect())) == canonical(
+        [("1", "X", "B", 0, 0, 0, 0, 0, 0), ("1", "X", "C", 0, 0, 0, 0, 0, 0), ("2", "Y", "B", 0, 0, 2, 1, 1, 1),
+         ("30", "X", "B", 0, 0, 1, 1, 1, 1), ("30", None, "B", None, None, 1, 1, 1, 1)])
+
+
 def test_reports_stay_current_one_landing_at_a_time_and_after_a_stop(spark, small_dir, monkeypatch):
     lines = read_flight_lines(spark, small_dir)
     lookups = [read_table(spark, small_dir, n) for n in ("planes", "carriers", "airports")]
