@@ -93,7 +93,8 @@ def scan_sets(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
                     sizes.append(len(elements))
                     set_ids.append(set_id)
                     maps.append(seen[set_id])
-                place = [s % buckets for s in set_ids]
+                # Documents only pass through, so copies of one text are dealt over all buckets.
+                place = [(s + i) % buckets for i, s in enumerate(set_ids)]
                 yield _batch(_SCAN, bucket=place, doc_id=ids, n_shingles=sizes, set_id=set_ids, bitmap=maps)
                 # A key that is shared here already is noted at once, and only one owner goes on to meet others.
                 key, owner, shared = _shared(np.concatenate(keys), np.concatenate(owners))
