@@ -98,7 +98,7 @@ def parser() -> argparse.ArgumentParser:
     st.add_argument("--landing", required=True)
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
-    st.add_argument("--files-per-batch", type=int, default=50)
+    st.add_argument("--files-per-batch", type=int, help="by default batches are bounded by size")
     st.add_argument("--interval", default="1 minute")
     st.add_argument("--once", action="store_true", help="process what has landed, then stop")
     return p

@@ -3,7 +3,7 @@
 Landed files arrive in a landing folder as Parquet files of raw lines
 (file_name, line_no, value, landed_at), one file per landing, with the
 file's modification time at its landing time. Spark's file source reads
-them oldest first, at most `files_per_batch` per micro-batch, and records in
+them oldest first, about `BATCH_BYTES` per micro-batch, and records in
 its checkpoint which files it has taken; Spark's file sink commits each
 batch's output files in its own log. Together they give exactly-once
 staging across stops and restarts: a restarted query resumes after the last
@@ -29,12 +29,18 @@ from flightdeck.session import path_exists
 from flightdeck.sources.lines import fields_to_columns, parse_flight_lines, validate_lines, with_fields
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
+# Every micro-batch has a fixed cost, which a batch of many small files pays once.
+BATCH_BYTES = 256 * 1024 * 1024
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 50) -> DataFrame:
-    """A stream of raw lines from the landing folder, whole files, oldest first."""
+def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw lines from the landing folder, whole files, oldest first.
+
+    A micro-batch takes files of `BATCH_BYTES`, or `files_per_batch` of them if that is given.
+    """
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (spark.readStream.schema(LINE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
+              .option(*size)
               .option("latestFirst", "false")
               .option("maxFileAge", "36500d")
               .parquet(landing_dir))
