@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from flightdeck.functions.columns import trim_spaces
 from flightdeck.operators.enrich import BROADCAST_ROW_LIMIT, each_at_most, sized_broadcast
 from flightdeck.schema import FLIGHT_COLUMNS
+from flightdeck.session import reliable_checkpoint
+
+# Hashes take eight bytes each, so more of them than of lookup rows can be broadcast.
+REPEATED_HASHES_LIMIT = 4_000_000
 
 # Each lookup role: (role name, flight key column, lookup name, lookup key column).
 LOOKUP_ROLES = [
@@ -97,10 +101,18 @@ def enrichment_loss(flights: DataFrame, planes: DataFrame, carriers: DataFrame,
     return totals.select(F.inline(stages))
 
 
-def duplicate_flight_records(flights: DataFrame) -> DataFrame:
-    """Flight records occurring two or more times, identical in all 29 columns."""
-    return flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")) \
-        .where(F.col("copies") >= 2)
+def duplicate_flight_records(flights: DataFrame, broadcast_rows: int | None = REPEATED_HASHES_LIMIT) -> DataFrame:
+    """Flight records occurring two or more times, identical in all 29 columns.
+
+    A record whose hash comes once has no copy. So the hashes are counted first,
+    and only records whose hash comes again are shuffled and compared whole.
+    """
+    record = F.xxhash64(*FLIGHT_COLUMNS)
+    repeated = reliable_checkpoint(flights.groupBy(record.alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+                                   .where("_n >= 2").select("_hash"))
+    return flights.withColumn("_record", record) \
+        .join(sized_broadcast(repeated, broadcast_rows), F.col("_record") == F.col("_hash"), "left_semi") \
+        .groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def lookup_duplicate_keys(lookups: dict[str, tuple[DataFrame, str]]) -> DataFrame:
